@@ -43,10 +43,10 @@ def cartesian_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)
 
 
-def grid_cell(lat: Column, lon: Column, cell_km: float) -> Column:
-    """Integer 3-D cell of a position, as a struct (cx, cy, cz)."""
+def grid_cell(lat: Column, lon: Column, cell_km: float | Column) -> Column:
+    """Integer 3-D cell of a position, as a struct (cx, cy, cz); the edge may be a column."""
     x, y, z = cartesian_km(lat, lon)
-    size = F.lit(float(cell_km))
+    size = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
     return F.struct(F.floor(x / size).alias("cx"), F.floor(y / size).alias("cy"),
                     F.floor(z / size).alias("cz"))
 

@@ -111,20 +111,39 @@ def variant_string(envelope: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
+def json_number_text(x: Column) -> Column:
+    """JSON text of a double: bare NaN/Infinity/-Infinity tokens, null for NULL.
+
+    Spark's double-to-string cast gives the shortest text that reads back to
+    the same double (e.g. ``61.0``, ``1.0E-7``), which is valid JSON.
+    """
+    return (F.when(x.isNull(), F.lit("null"))
+            .when(F.isnan(x), F.lit("NaN"))
+            .when(x == F.lit(float("inf")), F.lit("Infinity"))
+            .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+            .otherwise(x.cast("string")))
+
+
+def json_string_text(x: Column) -> Column:
+    """JSON text of a string value (escaped), null for NULL."""
+    quoted = F.regexp_extract(F.to_json(F.struct(x.alias("s"))), r'^\{"s":(.*)\}$', 1)
+    return F.when(x.isNull(), F.lit("null")).otherwise(quoted)
+
+
 def encode_envelope(sensor: str | Column, device_id: Column, latitude: Column, longitude: Column,
                     value: Column, ctime_text: Column) -> Column:
     """Render one reading as the envelope JSON devices send.
 
     Fields keep the device order deviceID, latitude, longitude, value, ctime;
-    NaN and infinities are written as bare tokens, NULLs as JSON null.
+    NaN and infinities are written as bare tokens (as devices send them, and
+    as the decoder reads them back), NULLs as JSON null.
     """
-    inner = F.struct(device_id.cast("bigint").alias(ENVELOPE_FIELDS[0]),
-                     latitude.cast("double").alias(ENVELOPE_FIELDS[1]),
-                     longitude.cast("double").alias(ENVELOPE_FIELDS[2]),
-                     value.cast("double").alias(ENVELOPE_FIELDS[3]),
-                     ctime_text.alias(ENVELOPE_FIELDS[4]))
-    if isinstance(sensor, str):
-        return F.to_json(F.struct(inner.alias(sensor)), {"ignoreNullFields": "false"})
-    # Topic known only per row: wrap the inner object under the topic key.
-    body = F.to_json(inner, {"ignoreNullFields": "false"})
-    return F.concat(F.lit('{"'), sensor, F.lit('":'), body, F.lit("}"))
+    key = F.lit(sensor) if isinstance(sensor, str) else sensor
+    return F.concat(
+        F.lit('{"'), key, F.lit('": {"'), F.lit(ENVELOPE_FIELDS[0]), F.lit('": '),
+        F.coalesce(device_id.cast("bigint").cast("string"), F.lit("null")),
+        F.lit(', "'), F.lit(ENVELOPE_FIELDS[1]), F.lit('": '), json_number_text(latitude.cast("double")),
+        F.lit(', "'), F.lit(ENVELOPE_FIELDS[2]), F.lit('": '), json_number_text(longitude.cast("double")),
+        F.lit(', "'), F.lit(ENVELOPE_FIELDS[3]), F.lit('": '), json_number_text(value.cast("double")),
+        F.lit(', "'), F.lit(ENVELOPE_FIELDS[4]), F.lit('": '), json_string_text(ctime_text),
+        F.lit("}}"))

@@ -11,6 +11,17 @@ from sensorgrid.session import scratch_path, stable_key
 from sensorgrid.sinks.payload_files import write_payload_folders
 from sensorgrid.sources.tables import SURVEY_COLUMNS, TableSet
 
+# Reference SQL over the stored tables (views named after them) for the survey jobs.
+FIRST_N_SEEDS_SQL = """
+SELECT line_no, captured_at, latitude, longitude, cpm, unit
+FROM survey_log ORDER BY line_no LIMIT 20000
+"""
+
+DEDUPE_SURVEY_LINES_SQL = """
+SELECT min(line_no) AS line_no, captured_at, latitude, longitude, cpm, unit, count(*) AS copies
+FROM survey_log GROUP BY captured_at, latitude, longitude, cpm, unit
+"""
+
 # Load-run defaults: 20,000 homes, 30 one-second ticks, a fixed noise seed.
 DEFAULT_SEEDS = 20_000
 DEFAULT_TICKS = 30

@@ -17,6 +17,16 @@ from sensorgrid.session import scratch_path, stable_key
 from sensorgrid.sinks.results_files import read_by_window, write_by_window
 from sensorgrid.sources.tables import TableSet
 
+# Reference SQL for the survey heatmap over the stored tables (views named after them).
+SURVEY_HEATMAP_SQL = """
+SELECT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat, CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,
+       count(*) AS n, avg(cpm) AS mean_cpm, max(cpm) AS max_cpm,
+       0.002956 * avg(cpm) - 0.010132 AS mean_dose
+FROM survey_log
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND cpm IS NOT NULL AND lower(trim(unit)) = 'cpm'
+GROUP BY 1, 2
+"""
+
 FILL_COLUMNS = ("device_id", "latitude", "longitude", "ctime", "radiation", "radiation_origin", "air", "air_origin")
 HEATMAP_COLUMNS = ("sensor", "ctime", "cell_lat", "cell_lon", "n", "mean", "max")
 

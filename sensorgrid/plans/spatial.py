@@ -13,7 +13,7 @@ from sensorgrid.operators import spatial as SP
 from sensorgrid.operators.means import calibrate_means, device_window_means
 from sensorgrid.plans.results import inner_results, load_calibration
 from sensorgrid.schemas import DEFAULT_RADIUS_KM, RADIATION
-from sensorgrid.session import scratch_path, stable_key
+from sensorgrid.session import scratch_path, shared_dir, stable_key
 from sensorgrid.sinks.results_files import read_by_window, write_by_window
 from sensorgrid.sources.tables import TableSet
 
@@ -138,7 +138,9 @@ def search_nearby_homes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_results_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged search answered from the filled results of the latest window closed before it."""
     tables = TableSet(spark, tables_dir)
-    filled = filled_results(tables)
+    shared_dir(spark)
+    # The filled table feeds three places (windows, scalar bounds, candidates): compute it once.
+    filled = filled_results(tables).checkpoint(eager=True)
     searches = S.valid_searches(tables.searches())
     windows = filled.select("ctime").distinct()
     timed = S.as_of_windows(searches, "asked_at", windows)

@@ -8,6 +8,8 @@ used to cut lineage and to land intermediate tables.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,22 @@ def build_session(app_name: str = "sensorgrid", master: str | None = None,
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package on executors where it is not installed.
+
+    Jobs with Python functions call this first. The package is sent once per application.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _SHIPPED:
+        package = os.path.dirname(os.path.abspath(__file__))
+        name = os.path.join(tempfile.mkdtemp(prefix="package-"), os.path.basename(package))
+        spark.sparkContext.addPyFile(shutil.make_archive(name, "zip", os.path.dirname(package), os.path.basename(package)))
+        _SHIPPED.add(application)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

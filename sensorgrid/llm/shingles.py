@@ -27,15 +27,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _byte_codes() -> np.ndarray:
-    """A random-looking odd number for each byte: equal for a letter's two cases, 0 for white space."""
+_MARKS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
+
+def _byte_codes(breaks: np.ndarray) -> np.ndarray:
+    """A random-looking odd number for each byte: equal for a letter's two cases, 0 for what parts words."""
     codes = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    codes[_SPACE] = 0
+    codes[breaks] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_SPACE_CODES, _MARK_CODES = _byte_codes(_SPACE), _byte_codes(_MARKS)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def _powers() -> np.ndarray:
@@ -55,9 +60,19 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, in order, and each text's bounds in that array."""
+def lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts with A-Z lower-cased, and each text's bounds in them."""
+    raw, bounds = _text_bytes(texts)
+    return _LOWER[raw], bounds
+
+
+def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, in order, and each text's bounds in that array.
+
+    With ``letters_only``, every ASCII character but letters and digits parts words too.
+    """
     global _POWERS
+    breaks, codes = (_MARKS, _MARK_CODES) if letters_only else (_SPACE, _SPACE_CODES)
     if _POWERS is None:
         _POWERS = _powers()
     raw, bounds = _text_bytes(texts)
@@ -69,20 +84,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         end = min(len(raw), at + SEGMENT_BYTES)
         if end < len(raw):
             # end at white space or at a text's first byte, so that no word is cut
-            edges = np.flatnonzero(_SPACE[raw[at + 1 : end + 1]] | inner[at + 1 : end + 1])
+            edges = np.flatnonzero(breaks[raw[at + 1 : end + 1]] | inner[at + 1 : end + 1])
             if len(edges):
                 end = at + 1 + int(edges[-1])
             else:
-                while end < len(raw) and not _SPACE[raw[end]] and not inner[end]:
+                while end < len(raw) and not breaks[raw[end]] and not inner[end]:
                     end += 1
         part = raw[at:end]
-        filled = ~_SPACE[part]
+        filled = ~breaks[part]
         first = filled.copy()
         first[1:] &= ~filled[:-1] | inner[at + 1 : end]
         where = np.flatnonzero(first)
         if len(where):
             powers = _POWERS if len(part) <= len(_POWERS) else np.cumprod(np.full(len(part), _BASE, dtype=np.uint64))
-            sums = np.add.reduceat(_CODES[part] * powers[: len(part)], where)
+            sums = np.add.reduceat(codes[part] * powers[: len(part)], where)
             # the sum carries the word's position as a factor; its inverse takes that out
             hashes.append(mix(sums * _inverse_powers(where)))
             starts.append(where + at)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.shingles import text_slices, word_hashes
@@ -28,6 +28,8 @@ COST = 0.05
 """Taken off for each word of a passage."""
 LEAST_ODDS = 1.0
 """Words with smaller log-odds count as neutral."""
+MOST_EVIDENCE = 30.0
+"""More evidence than this changes no verdict, and would outweigh all other texts in the regression."""
 
 
 @dataclass
@@ -74,7 +76,10 @@ class ToxicityModel:
         if not len(scores):
             return 0.0, 0.0
         total = float(scores.max() + np.log(np.exp(scores - scores.max()).sum()))
-        return total, float(-np.log(-np.expm1(-self.chance * len(hashes) * np.exp(-total))))
+        expected = np.log(self.chance * len(hashes)) - total
+        # for tiny x, 1 - exp(-x) is x
+        rarity = -expected if expected < -30 else -np.log(-np.expm1(-np.exp(expected)))
+        return min(total, MOST_EVIDENCE), float(min(rarity, MOST_EVIDENCE))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         """From rows of ``evidence``."""
@@ -95,18 +100,18 @@ def _regression(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
     return tuple(w.tolist())
 
 
-def train(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 10_000) -> ToxicityModel:
-    """A model from at most ``per_class`` labelled documents of each class for which ``usable`` (on doc_id) holds.
+def train(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 30_000) -> ToxicityModel:
+    """A model from at most ``sample_rows`` labelled documents for which ``usable`` (on doc_id) holds.
 
     ``labels`` has doc_id and toxic (0 or 1; others are left out). The rows are
-    those with the smallest hash of doc_id, so reruns agree. Without labelled
-    documents the model finds nothing and gives every text the same low score.
+    those with the smallest hash of doc_id, so reruns agree and toxic texts keep
+    their share. Without labelled documents of both kinds the model finds nothing
+    and gives every text the same low score.
     """
     shared_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where(usable & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).select("doc_id", "toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

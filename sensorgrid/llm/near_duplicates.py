@@ -190,5 +190,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .join(groups.withColumnRenamed("node", "first"), "first", "left")
              .select("set_a", "set_b", F.coalesce("component", "first").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

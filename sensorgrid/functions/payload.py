@@ -24,7 +24,7 @@ from sensorgrid.functions.timeparse import EVENT_TIME_PATTERN
 from sensorgrid.schemas import ENVELOPE_FIELDS, SENSORS
 
 CORRUPT_FIELD = "_corrupt_payload"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Variant type names (from schema_of_variant) that count as a JSON integer.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -66,9 +66,21 @@ def by_topic(parsed: Column, topic: Column, topics: Sequence[str] = SENSORS) ->
     return expr
 
 
+def one_object(value: Column) -> Column:
+    """TRUE when nothing follows the object that the text starts with.
+
+    The reader stops at the end of the first object and takes ``INF`` for a
+    number, so both are looked for in the text outside of strings.
+    """
+    bare = F.regexp_replace(value, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    balanced = F.length(F.translate(bare, "{", "")) == F.length(F.translate(bare, "}", ""))
+    second = bare.rlike(r"\}\s*\{") | (bare.rlike(r"\}\s*,\s*\{") & ~bare.contains("["))
+    return bare.rlike(r"\}\s*\z") & balanced & ~second & ~bare.rlike(r"INF|\+Inf")
+
+
 def parse_ok(value: Column, parsed: Column) -> Column:
     """TRUE when the text parsed as one JSON object without reader errors."""
-    return value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    return value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & one_object(value)
 
 
 def needs_exact_read(value: Column, typed: Column, typed_env: Column) -> Column:

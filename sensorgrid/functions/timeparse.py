@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Payload event time: year-month-day, one space, hour:minute:second; 4-digit
 # year, 1 or 2 digits elsewhere, nothing before or after. Read as UTC.
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -1,9 +1,8 @@
 """Linear calibration of window means: calibrated = slope * mean + intercept.
 
 Coefficients come from a calibration table keyed by sensor (or are passed in
-directly). The table is a dimension with one row per sensor kind; its size is
-checked before it is read, and its coefficients become literals in the plan,
-so calibration costs one fused multiply-add per row and no join.
+directly). Only the rows of the two sensors are read, and their coefficients
+become literals in the plan, so calibration needs no join.
 """
 
 from __future__ import annotations
@@ -14,14 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.schemas import AIRQUALITY, RADIATION
+from sensorgrid.schemas import AIRQUALITY, RADIATION, SENSORS
 
 # Coefficients of the processing job: radiation CPM to uSv/h; air passes through.
 DEFAULT_COEFFICIENTS = {RADIATION: (0.002956, -0.010132), AIRQUALITY: (1.0, 0.0)}
 
-# A calibration table is one row per sensor kind; anything bigger is a mistake.
-MAX_CALIBRATION_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Calibration:
@@ -29,16 +25,14 @@ class Calibration:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Calibration:
-        """Read (sensor, slope, intercept) rows; the table must be small and keyed by sensor."""
-        rows = table.select("sensor", "slope", "intercept").limit(MAX_CALIBRATION_ROWS + 1).collect()
-        if len(rows) > MAX_CALIBRATION_ROWS:
-            raise ValueError(f"calibration table has more than {MAX_CALIBRATION_ROWS} rows")
-        coeffs: dict[str, tuple[float, float]] = {}
-        for r in rows:
-            if r["sensor"] in coeffs:
-                raise ValueError(f"calibration table repeats sensor {r['sensor']!r}")
-            coeffs[r["sensor"]] = (float(r["slope"]), float(r["intercept"]))
-        return cls(coeffs)
+        """Read the sensors' (sensor, slope, intercept) rows; each sensor may have one."""
+        rows = (table.where(F.col("sensor").isin(*SENSORS)).groupBy("sensor")
+                .agg(F.count(F.lit(1)).alias("n"), F.first("slope").alias("slope"), F.first("intercept").alias("intercept"))
+                .collect())
+        repeated = [r["sensor"] for r in rows if r["n"] > 1]
+        if repeated:
+            raise ValueError(f"calibration table repeats sensors {repeated}")
+        return cls({r["sensor"]: (float(r["slope"]), float(r["intercept"])) for r in rows})
 
     def has(self, sensor: str) -> bool:
         return sensor in self.coefficients

@@ -49,18 +49,16 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "device_id",
-                         src: str = "device_id", dst: str = "neighbor_id", max_rounds: int = 200) -> DataFrame:
+                         src: str = "device_id", dst: str = "neighbor_id") -> DataFrame:
     """(node, cluster_id, cluster_size): cluster_id is the smallest node of the component."""
     shared_dir(nodes.sparkSession)
     current = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         after_large = _large_star(current).checkpoint(eager=True)
         after_small = _small_star(after_large).checkpoint(eager=True)
         if _same(after_small, current):
             break
         current = after_small
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: edges are (root, member). Roots and isolated nodes label themselves.
     labels = current.select(F.col("b").alias(node_col), F.col("a").alias("cluster_id"))
     assigned = (nodes.select(node_col).distinct().join(labels, node_col, "left")

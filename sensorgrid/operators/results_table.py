@@ -38,7 +38,7 @@ def upsert_results(stored: DataFrame, new: DataFrame) -> DataFrame:
 def _differs(a: str, b: str):
     x, y = F.col(a), F.col(b)
     both_nan = F.isnan(x) & F.isnan(y)
-    close = F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y))
+    close = (x == y) | (F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y)))
     same = (x.isNull() & y.isNull()) | both_nan | (x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & close)
     return ~F.coalesce(same, F.lit(False))
 

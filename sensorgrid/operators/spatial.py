@@ -18,6 +18,7 @@ from sensorgrid.functions.geo import grid_cell, haversine_km, neighbour_cells
 from sensorgrid.functions.timeparse import window_end
 from sensorgrid.operators.calibration import Calibration
 from sensorgrid.schemas import AIRQUALITY, DEFAULT_RADIUS_KM, RADIATION, WINDOW_SECONDS
+from sensorgrid.session import shared_dir
 
 # Result column of each sensor in the wide (sink) layout.
 SENSOR_COLUMNS = {RADIATION: "radiation", AIRQUALITY: "air"}
@@ -25,6 +26,9 @@ SENSOR_COLUMNS = {RADIATION: "radiation", AIRQUALITY: "air"}
 # Shortest distance used in inverse-distance weights, so co-located homes get a finite weight.
 MIN_DISTANCE_KM = 0.001
 
+# Tasks that share the pairing of homes with windows.
+HOME_BUCKETS = 64
+
 # Default faulty-value bounds per sensor: (lower, upper); None means unbounded.
 DEFAULT_BOUNDS: Mapping[str, tuple[float | None, float | None]] = {RADIATION: (0.0, None), AIRQUALITY: (0.0, None)}
 
@@ -67,23 +71,15 @@ def neighbour_counts(homes: DataFrame, pairs: DataFrame) -> DataFrame:
                     "nearest_km"))
 
 
-def observed_windows(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Distinct window ends holding at least one valid reading."""
-    return readings.select(window_end(F.col("ctime"), seconds).alias("ctime")).distinct()
-
-
-def home_windows(homes: DataFrame, windows: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Every home paired with every observed window, as equi-joins.
+def home_windows(homes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every home paired with every observed window, however far apart the windows lie.
 
-    Each home is expanded to the window ends spanning the observed range
-    (a bounded sequence: the span in minutes), then equi-joined with the
-    observed windows, which keeps exactly the windows that hold readings.
+    Homes fall into buckets by their id and each bucket gets a copy of the
+    windows, so the pairing is an equi-join that many tasks share.
     """
-    lo = windows.select(F.min("ctime")).scalar()
-    hi = windows.select(F.max("ctime")).scalar()
-    step = F.expr(f"INTERVAL {int(seconds)} SECONDS")
-    spans = homes.select("*", F.explode(F.sequence(lo, hi, step)).alias("ctime"))
-    return spans.join(windows, "ctime")
+    copies = windows.select("ctime", F.explode(F.sequence(F.lit(0), F.lit(HOME_BUCKETS - 1))).alias("_bucket"))
+    placed = homes.withColumn("_bucket", F.pmod(F.xxhash64("device_id"), F.lit(HOME_BUCKETS)).cast("int"))
+    return placed.join(copies, "_bucket").drop("_bucket")
 
 
 def home_coverage(readings: DataFrame, homes: DataFrame, calibration: Calibration,
@@ -94,12 +90,13 @@ def home_coverage(readings: DataFrame, homes: DataFrame, calibration: Calibratio
     position they report; NULL where the sensor has none. Readings of devices
     missing from the registry are ignored.
     """
-    windows = observed_windows(readings, seconds)
+    shared_dir(readings.sparkSession)
     means = (readings.groupBy("device_id", window_end(F.col("ctime"), seconds).alias("ctime"))
              .agg(*[F.avg(F.when(F.col("sensor") == s, F.col("value"))).alias(f"_m_{c}")
                     for s, c in SENSOR_COLUMNS.items()],
-                  *[F.count(F.when(F.col("sensor") == s, 1)).alias(f"_n_{c}") for s, c in SENSOR_COLUMNS.items()]))
-    grid = home_windows(homes.select("device_id", "latitude", "longitude"), windows, seconds)
+                  *[F.count(F.when(F.col("sensor") == s, 1)).alias(f"_n_{c}") for s, c in SENSOR_COLUMNS.items()])
+             .checkpoint())  # small, and both the windows and the values come from it
+    grid = home_windows(homes.select("device_id", "latitude", "longitude"), means.select("ctime").distinct())
     joined = grid.join(means, ["device_id", "ctime"], "left")
     return joined.select(
         "device_id", "latitude", "longitude", "ctime",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.session import scratch_path, stable_key
+from sensorgrid.session import scratch_path
 from sensorgrid.sinks.kafka import publish_records, topic_records
 from sensorgrid.sinks.payload_files import write_payload_folders
 from sensorgrid.sources.payload_files import read_payload_folders
@@ -16,7 +16,7 @@ BROKERS_CONF = "sensorgrid.kafka.brokers"
 
 def archive_payload_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write every topic's payloads as text folders, then read them back as a message feed."""
-    out = output or scratch_path(spark, "payload_archive", stable_key(tables_dir))
+    out = output or scratch_path(spark, "payload_archive")
     write_payload_folders(TableSet(spark, tables_dir).messages(), out)
     return read_payload_folders(spark, out)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import readings as R
+from sensorgrid.session import scratch_path
 from sensorgrid.sources.tables import TableSet
 
 
@@ -19,9 +20,12 @@ def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.validate(TableSet(spark, tables_dir).messages())
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected messages, unchanged, with the reason they were set aside."""
-    return R.rejected_messages(TableSet(spark, tables_dir).messages())
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rejected messages, unchanged and with the reason, written to a quarantine table and read back."""
+    rejected = R.rejected_messages(TableSet(spark, tables_dir).messages())
+    out = output or scratch_path(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)
 
 
 def validation_summary_of(messages: DataFrame) -> DataFrame:

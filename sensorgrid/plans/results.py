@@ -10,8 +10,8 @@ from sensorgrid.operators.calibration import Calibration
 from sensorgrid.operators.means import calibrate_means as _calibrate
 from sensorgrid.operators.means import device_window_means as _means
 from sensorgrid.operators.means import merged_means
-from sensorgrid.session import scratch_path, stable_key
-from sensorgrid.sinks.results_files import read_results, write_results_by_window
+from sensorgrid.session import scratch_path
+from sensorgrid.sinks.results_files import land_by_window
 from sensorgrid.sources.tables import TableSet
 
 
@@ -55,6 +55,5 @@ def sensor_results_backfill(spark: SparkSession, tables_dir: str, output: str |
     them; the table is read back as the answer.
     """
     tables = TableSet(spark, tables_dir)
-    out = output or scratch_path(spark, "results_backfill", stable_key(tables_dir))
-    write_results_by_window(backfill_results(tables.messages(), load_calibration(tables)), out)
-    return read_results(spark, out)
+    out = output or scratch_path(spark, "results_backfill")
+    return land_by_window(backfill_results(tables.messages(), load_calibration(tables)), out, "ctime")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.operators import readings as R
 from sensorgrid.operators import seeds as SD
-from sensorgrid.session import scratch_path, stable_key
+from sensorgrid.session import scratch_path
 from sensorgrid.sinks.payload_files import write_payload_folders
 from sensorgrid.sources.tables import SURVEY_COLUMNS, TableSet
 
@@ -59,7 +59,7 @@ def prepare_payload_files(spark: SparkSession, tables_dir: str, n: int = DEFAULT
     payloads, one JSON object per line.
     """
     rows = SD.simulated_payloads(TableSet(spark, tables_dir).survey(), n, ticks, seed)
-    out = output or scratch_path(spark, "payload_feed", stable_key(tables_dir, str(n), str(ticks), str(seed)))
+    out = output or scratch_path(spark, "payload_feed")
     write_payload_folders(rows, out, topic_col="sensor", value_col="payload")
     return rows
 

@@ -13,8 +13,8 @@ from sensorgrid.operators import spatial as SP
 from sensorgrid.operators.means import calibrate_means, device_window_means
 from sensorgrid.plans.results import inner_results, load_calibration
 from sensorgrid.schemas import DEFAULT_RADIUS_KM, RADIATION
-from sensorgrid.session import scratch_path, shared_dir, stable_key
-from sensorgrid.sinks.results_files import read_by_window, write_by_window
+from sensorgrid.session import scratch_path, shared_dir
+from sensorgrid.sinks.results_files import land_by_window
 from sensorgrid.sources.tables import TableSet
 
 # Reference SQL for the survey heatmap over the stored tables (views named after them).
@@ -71,9 +71,8 @@ def spatial_fill_results(spark: SparkSession, tables_dir: str, output: str | Non
     it covers, and read back.
     """
     tables = TableSet(spark, tables_dir)
-    out = output or scratch_path(spark, "spatial_fill", stable_key(tables_dir))
-    write_by_window(filled_results(tables).select(*FILL_COLUMNS), out, "ctime")
-    return read_by_window(spark, out, FILL_COLUMNS)
+    out = output or scratch_path(spark, "spatial_fill")
+    return land_by_window(filled_results(tables).select(*FILL_COLUMNS), out, "ctime")
 
 
 def gap_donor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +93,8 @@ def calibrated(tables: TableSet) -> DataFrame:
 def heatmap_cells(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Heatmap table per sensor, window and 0.1-degree cell; written by window and read back."""
     tables = TableSet(spark, tables_dir)
-    out = output or scratch_path(spark, "heatmap", stable_key(tables_dir))
-    write_by_window(H.heatmap_cells(calibrated(tables)).select(*HEATMAP_COLUMNS), out, "ctime")
-    return read_by_window(spark, out, HEATMAP_COLUMNS)
+    out = output or scratch_path(spark, "heatmap")
+    return land_by_window(H.heatmap_cells(calibrated(tables)).select(*HEATMAP_COLUMNS), out, "ctime")
 
 
 def heatmap_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +111,7 @@ def survey_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_searched_point(tables: TableSet) -> tuple[float | None, float | None]:
     """The location searched most often in the search log (ties to the smallest coordinates)."""
-    row = (tables.searches().where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    row = (S.valid_searches(tables.searches())
            .groupBy("latitude", "longitude").count()
            .orderBy(F.desc("count"), "latitude", "longitude").limit(1).collect())
     return (row[0]["latitude"], row[0]["longitude"]) if row else (None, None)

@@ -84,20 +84,6 @@ def _strip_checkpoint_suffix(path: str) -> str:
     return parent if parent else path
 
 
-def scratch_path(spark: SparkSession, job: str, key: str | None = None) -> str:
-    """A folder under the shared dir for one job's written tables.
-
-    With ``key`` the path is stable, so a rerun of the same job on the same
-    input replaces its own output; without it each call gets a fresh folder.
-    """
-    leaf = key if key is not None else uuid.uuid4().hex
-    return "/".join([shared_dir(spark).rstrip("/"), "sensorgrid", job, leaf])
-
-
-def stable_key(*parts: str) -> str:
-    """A short, stable folder name derived from input locations."""
-    import hashlib
-
-    digest = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
-                                   for p in parts).encode()).hexdigest()
-    return digest[:16]
+def scratch_path(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared dir for the tables that one call of a job writes."""
+    return "/".join([shared_dir(spark).rstrip("/"), "sensorgrid", job, uuid.uuid4().hex])

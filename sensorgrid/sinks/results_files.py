@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorgrid.schemas import RESULT_COLUMNS
 
 WINDOW_PARTITION = "window_minute"
+FILES_PER_WINDOW = 4
 
 
 def _minute_number(ts_col: str) -> F.Column:
@@ -21,9 +22,10 @@ def _minute_number(ts_col: str) -> F.Column:
 
 
 def write_by_window(df: DataFrame, path: str, time_col: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by window minute, replacing only the windows present."""
+    """Write rows partitioned by window minute, a few files for each, replacing only the windows present."""
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_WINDOW))
     (df.withColumn(WINDOW_PARTITION, _minute_number(time_col))
-       .sortWithinPartitions(WINDOW_PARTITION)
+       .repartition(WINDOW_PARTITION, part).sortWithinPartitions(WINDOW_PARTITION)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(WINDOW_PARTITION).format(fmt).save(path))
 
@@ -37,5 +39,12 @@ def read_by_window(spark: SparkSession, path: str, columns: tuple[str, ...] | No
     return df.select(*columns) if columns else df
 
 
+def land_by_window(df: DataFrame, path: str, time_col: str) -> DataFrame:
+    """Write rows by window and read the table back; without rows it is empty."""
+    write_by_window(df, path, time_col)
+    stored = df.schema.add(WINDOW_PARTITION, "long") if WINDOW_PARTITION not in df.columns else df.schema
+    return df.sparkSession.read.schema(stored).parquet(path).drop(WINDOW_PARTITION)
+
+
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     return read_by_window(spark, path, RESULT_COLUMNS)

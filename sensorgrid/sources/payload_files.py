@@ -14,13 +14,13 @@ FEED_SCHEMA = "value string, topic string"
 
 def read_payload_folders(spark: SparkSession, root: str) -> DataFrame:
     """(topic, line) for every stored payload line."""
-    df = spark.read.text(root)
+    df = spark.read.schema(FEED_SCHEMA).text(root)
     return df.select("topic", F.col("value").alias("line"))
 
 
 def payload_feed(spark: SparkSession, root: str) -> DataFrame:
     """The stored lines shaped as messages (topic, value) for the processing jobs."""
-    return spark.read.text(root).select("topic", "value")
+    return spark.read.schema(FEED_SCHEMA).text(root).select("topic", "value")
 
 
 def stream_payload_folders(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -93,9 +93,9 @@ def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, window: int) -> DataFrame:
     """``pieces`` (any columns, with ``length``) plus ``sequence_id`` and ``offset``: its place in a window.
 
-    The table is written to the checkpoint folder and dealt into equal groups,
-    which are packed each on its own. Carry only what is needed; ids may be
-    joined on afterwards.
+    The table is written to the checkpoint folder, and its lengths are dealt into
+    equal groups, which are packed each on its own. Other columns, ids among them,
+    never enter a group: each piece's place is joined to them afterwards.
     """
     shared_dir(pieces.sparkSession)
     ship_package(pieces.sparkSession)
@@ -105,9 +105,8 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["length", "piece_id"], ascending=[False, True])
         places, offsets = best_fit(frame["length"].to_numpy(), window)
-        return frame.assign(sequence_id=places * groups + frame["group"], offset=offsets)[[*names, "sequence_id", "offset"]]
+        return pd.DataFrame({"piece_id": frame["piece_id"], "sequence_id": places * groups + frame["group"], "offset": offsets})
 
-    names = pieces.columns
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in pieces.dtypes)
-    return (fixed.withColumn("group", F.pmod(F.xxhash64("piece_id"), F.lit(groups)))
-            .groupBy("group").applyInPandas(run, f"{schema}, sequence_id long, offset long"))
+    places = (fixed.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(groups)).alias("group"))
+              .groupBy("group").applyInPandas(run, "piece_id long, sequence_id long, offset long"))
+    return fixed.join(places, "piece_id").select(*pieces.columns, "sequence_id", "offset")

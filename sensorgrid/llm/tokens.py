@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sensorgrid.llm.shingles import text_slices
 from sensorgrid.session import ship_package
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # Latin letters, digits and punctuation whose case, class and normal form never differ between libraries
 _PLAIN = r"[\x21-\x7e\x{a1}-\x{12f}\x{131}-\x{24f}]"

@@ -144,10 +144,14 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``most_bytes`` of text, so that work arrays stay small; long texts stay whole."""
+    """The batch in slices of about ``most_bytes`` of text, so that work arrays stay small; long texts stay whole.
+
+    After each slice, Arrow gives freed memory back: Spark's Python workers live on and would keep it.
+    """
     if not batch.num_rows:
         return
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most_bytes)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
         yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()

@@ -19,6 +19,12 @@ from sensorgrid.schemas import AIRQUALITY, RADIATION, SENSORS
 DEFAULT_COEFFICIENTS = {RADIATION: (0.002956, -0.010132), AIRQUALITY: (1.0, 0.0)}
 
 
+def calibrate_units(means: DataFrame, units: DataFrame) -> DataFrame:
+    """Add ``air``: each mean by its own unit's (device_id, slope, intercept); NULL for a unit without any."""
+    return (means.join(units.select("device_id", "slope", "intercept"), "device_id", "left")
+            .select(*means.columns, (F.col("slope") * F.col("mean") + F.col("intercept")).alias("air")))
+
+
 @dataclass(frozen=True)
 class Calibration:
     coefficients: Mapping[str, tuple[float, float]] = field(default_factory=lambda: dict(DEFAULT_COEFFICIENTS))

@@ -124,6 +124,20 @@ def flag_faulty(coverage: DataFrame, bounds: Mapping[str, tuple[float | None, fl
     return out
 
 
+def town_summary(flagged: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per town and window: homes, located homes and the mean of their sound doses.
+
+    Town names are typed by hand: outer white space and case do not count. Homes
+    without a town are left out; a town whose homes are all silent has a NULL dose.
+    """
+    name = F.lower(F.regexp_replace("town", r"(?U)^\s+|\s+$", ""))
+    towns = homes.select("device_id", name.alias("town")).where("town <> ''")
+    located_home = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return (flagged.join(towns, "device_id").groupBy("town", "ctime")
+            .agg(F.count(F.lit(1)).alias("homes"), F.count(F.when(located_home, 1)).alias("located_homes"),
+                 F.avg(F.when(~F.col("radiation_faulty"), F.col("radiation"))).alias("mean_dose")))
+
+
 def _long(flagged: DataFrame) -> DataFrame:
     """Stack the wide per-sensor columns into (device_id, latitude, longitude, ctime, sensor, value, good)."""
     parts = []

@@ -9,28 +9,24 @@ from sensorgrid.operators import readings as R
 from sensorgrid.operators import results_table as RT
 from sensorgrid.operators import sketches as SK
 from sensorgrid.plans.results import inner_results
-from sensorgrid.sinks.results_files import read_results
-from sensorgrid.sinks.tables import replace_table
+from sensorgrid.schemas import RESULT_COLUMNS
+from sensorgrid.session import shared_dir
+from sensorgrid.sinks.tables import read_table, replace_table
 from sensorgrid.sources.tables import TableSet
 
 
-def results_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored results compacted to one row per key, with the number of stored copies."""
-    return RT.dedupe_results(TableSet(spark, tables_dir).stored_results())
-
-
 def compact_results_table(spark: SparkSession, path: str) -> DataFrame:
-    """Replace the results table at ``path`` with one row per key, atomically; returns the new table."""
-    compacted = RT.dedupe_results(read_results(spark, path)).drop("copies")
-    replace_table(compacted, path)
-    return read_results(spark, path)
+    """Replace the results table at ``path`` with one row per key, atomically; returns its rows and how many copies each had."""
+    shared_dir(spark)
+    compacted = RT.dedupe_results(read_table(spark, path)).checkpoint()
+    replace_table(compacted.select(*RESULT_COLUMNS), path)
+    return compacted
 
 
 def upsert_results_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
     """Merge new rows into the results table at ``path`` in place, atomically; returns the new table."""
-    merged = RT.upsert_results(read_results(spark, path), new_rows)
-    replace_table(merged, path)
-    return read_results(spark, path)
+    replace_table(RT.upsert_results(read_table(spark, path), new_rows), path)
+    return read_table(spark, path)
 
 
 def reconcile_stored_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import readings as R
-from sensorgrid.operators.calibration import Calibration
+from sensorgrid.operators.calibration import Calibration, calibrate_units
 from sensorgrid.operators.means import calibrate_means as _calibrate
 from sensorgrid.operators.means import device_window_means as _means
 from sensorgrid.operators.means import merged_means
+from sensorgrid.schemas import AIRQUALITY
 from sensorgrid.session import scratch_path
 from sensorgrid.sinks.results_files import land_by_window
 from sensorgrid.sources.tables import TableSet
@@ -30,6 +31,13 @@ def calibrate_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _calibrate(_means(R.valid_readings(tables.messages())), load_calibration(tables))
 
 
+def calibrated_air_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air window means in µg/m³, each by its own unit's calibration; NULL for a unit without any."""
+    tables = TableSet(spark, tables_dir)
+    air = _means(R.valid_readings(tables.messages(), keep=())).where(F.col("sensor") == AIRQUALITY).drop("sensor")
+    return calibrate_units(air, tables.air_calibration())
+
+
 def merge_sensors_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full outer merge of calibrated radiation and air per device, position and minute."""
     tables = TableSet(spark, tables_dir)

@@ -60,6 +60,12 @@ def flag_faulty_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.flag_faulty(coverage(TableSet(spark, tables_dir)))
 
 
+def town_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per town and window: homes, located homes and their mean dose, however the town's name is typed."""
+    tables = TableSet(spark, tables_dir)
+    return SP.town_summary(SP.flag_faulty(coverage(tables)), tables.homes())
+
+
 def filled_results(tables: TableSet, power: float = 2.0) -> DataFrame:
     return SP.spatial_fill(SP.flag_faulty(coverage(tables)), home_pairs(tables), power)
 

@@ -43,13 +43,19 @@ def build_session(app_name: str = "sensorgrid", master: str | None = None,
 
 
 _SHIPPED: set[str] = set()
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package on executors where it is not installed.
 
     Jobs with Python functions call this first. The package is sent once per application.
+    Where the session sets no limit on the bytes of an Arrow batch, it gets one, since
+    10,000 rows of long texts would take much memory on both sides.
     """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
     application = spark.sparkContext.applicationId
     if application not in _SHIPPED:
         package = os.path.dirname(os.path.abspath(__file__))

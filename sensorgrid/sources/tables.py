@@ -47,5 +47,9 @@ class TableSet:
     def calibration(self) -> DataFrame:
         return self.read("sensor_calibration", CALIBRATION_COLUMNS)
 
+    def air_calibration(self) -> DataFrame:
+        """Slope and intercept of each air unit, from millivolts to µg/m³."""
+        return self.read("air_calibration", ("device_id", "slope", "intercept"))
+
     def stored_results(self) -> DataFrame:
         return self.read("stored_results", RESULT_TABLE_COLUMNS)

@@ -1,9 +1,8 @@
 import datetime as dt
 
 from sensorgrid.operators import results_table as RT
-from sensorgrid.plans.maintenance import upsert_results_table
-from sensorgrid.sinks.results_files import read_results
-from sensorgrid.sinks.tables import copy_table
+from sensorgrid.plans.maintenance import compact_results_table, upsert_results_table
+from sensorgrid.sinks.tables import read_table, replace_table
 
 T0 = dt.datetime(2018, 1, 1, 0, 1)
 T1 = dt.datetime(2018, 1, 1, 0, 2)
@@ -19,11 +18,22 @@ def test_dedupe_and_upsert(spark, scratch):
     new = spark.createDataFrame([(1, 1.0, 2.0, T0, 0.9, 9.0), (2, None, None, T0, 0.8, 8.0),
                                  (4, 1.0, 2.0, T1, 0.4, 4.0)], SCHEMA)
     path = f"{scratch}/results-upsert"
-    copy_table(stored, path)
+    replace_table(stored, path)
     once = {r.deviceid: (r.radiation, r.air) for r in upsert_results_table(spark, path, new).collect()}
     assert once == {1: (0.9, 9.0), 2: (0.8, 8.0), 3: (0.3, 7.0), 4: (0.4, 4.0)}
     twice = {r.deviceid: (r.radiation, r.air) for r in upsert_results_table(spark, path, new).collect()}
-    assert twice == once and read_results(spark, path).count() == 4
+    assert twice == once and read_table(spark, path).count() == 4
+
+
+def test_compaction_replaces_the_table_and_keeps_open_readers(spark, scratch):
+    row = (1, 1.0, 2.0, T0, 0.1, 5.0)
+    path = f"{scratch}/results-compact"
+    replace_table(spark.createDataFrame([row, row, (2, None, None, T0, 0.2, 6.0)], SCHEMA), path)
+    before = read_table(spark, path)
+    # what a writer that died halfway leaves behind is no part of the table
+    spark.createDataFrame([row] * 9, SCHEMA).write.parquet(f"{path}/_staging-left-behind")
+    assert {r.deviceid: r.copies for r in compact_results_table(spark, path).collect()} == {1: 2, 2: 1}
+    assert read_table(spark, path).count() == 2 and before.count() == 3
 
 
 def test_reconcile_statuses(spark):

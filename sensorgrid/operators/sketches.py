@@ -2,7 +2,7 @@
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``),
 whose rank error is at most n / accuracy, so they combine map-side like any
-other aggregate. Distinct devices use HyperLogLog++ (``approx_count_distinct``).
+other aggregate.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from sensorgrid.schemas import CELL_DEGREES, WINDOW_SECONDS
 
 # Quantile summary accuracy: rank error at most n / 10,000, well inside 0.5 % of n.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation.
-DISTINCT_RSD = 0.01
 
 
 def finite(col: str) -> F.Column:
@@ -36,12 +34,17 @@ def cell_quantiles(readings: DataFrame, cell_degrees: float = CELL_DEGREES) -> D
 
 def distinct_devices(readings: DataFrame, cell_degrees: float = CELL_DEGREES, seconds: int = WINDOW_SECONDS
                      ) -> DataFrame:
-    """Exact readings and estimated distinct devices per sensor, window and cell."""
-    return (readings.groupBy("sensor", window_end(F.col("ctime"), seconds).alias("ctime"),
-                             degree_cell(F.col("latitude"), cell_degrees).alias("cell_lat"),
-                             degree_cell(F.col("longitude"), cell_degrees).alias("cell_lon"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.approx_count_distinct("device_id", DISTINCT_RSD).alias("devices")))
+    """Readings and distinct devices per sensor, window and cell.
+
+    Most cells hold few devices in a window, so one row per device is far smaller
+    than a sketch per cell, and the count is exact.
+    """
+    cell = ("sensor", "ctime", "cell_lat", "cell_lon")
+    per_device = (readings.groupBy("sensor", window_end(F.col("ctime"), seconds).alias("ctime"),
+                                   degree_cell(F.col("latitude"), cell_degrees).alias("cell_lat"),
+                                   degree_cell(F.col("longitude"), cell_degrees).alias("cell_lon"), "device_id")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    return per_device.groupBy(*cell).agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("devices"))
 
 
 def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:

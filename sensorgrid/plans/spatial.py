@@ -10,6 +10,7 @@ from sensorgrid.operators import heatmap as H
 from sensorgrid.operators import readings as R
 from sensorgrid.operators import search as S
 from sensorgrid.operators import spatial as SP
+from sensorgrid.operators import unit_health as UH
 from sensorgrid.operators.means import calibrate_means, device_window_means
 from sensorgrid.plans.results import inner_results, load_calibration
 from sensorgrid.schemas import DEFAULT_RADIUS_KM, RADIATION
@@ -92,6 +93,24 @@ def interpolation_holdout_error(spark: SparkSession, tables_dir: str) -> DataFra
     return SP.holdout_error(SP.flag_faulty(coverage(tables)), home_pairs(tables))
 
 
+def unit_values(tables: TableSet) -> DataFrame:
+    """Every unit's window values, stored ones included; computed once, as several steps read them."""
+    shared_dir(tables.spark)
+    return UH.window_values(R.valid_readings(tables.messages(), keep=()), tables.window_history()).checkpoint()
+
+
+def device_health_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and window: whether its value stands still or lies far above the homes around it."""
+    tables = TableSet(spark, tables_dir)
+    return UH.health_flags(unit_values(tables), home_pairs(tables))
+
+
+def radiation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and times where the radiation of most homes rose at once: an event, not a faulty unit."""
+    tables = TableSet(spark, tables_dir)
+    return UH.radiation_episodes(unit_values(tables), tables.homes())
+
+
 def calibrated(tables: TableSet) -> DataFrame:
     return calibrate_means(device_window_means(R.valid_readings(tables.messages(), keep=())), load_calibration(tables))
 

@@ -51,5 +51,9 @@ class TableSet:
         """Slope and intercept of each air unit, from millivolts to µg/m³."""
         return self.read("air_calibration", ("device_id", "slope", "intercept"))
 
+    def window_history(self) -> DataFrame:
+        """Uncalibrated window means from before the message log."""
+        return self.read("window_history", ("device_id", "sensor", "window_end", "mean"))
+
     def stored_results(self) -> DataFrame:
         return self.read("stored_results", RESULT_TABLE_COLUMNS)

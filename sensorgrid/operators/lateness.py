@@ -22,10 +22,10 @@ ARRIVAL_ORDER = ("arrived_at", "partition", "offset")
 def flag_behind_watermark(readings: DataFrame, delay_seconds: int = WATERMARK_SECONDS,
                           seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Add ``window_end`` and ``behind_watermark`` to valid readings (needs arrival order columns)."""
-    r = readings.withColumn("_bucket", window_start(F.col("arrived_at"), 60)).withColumn(
+    r = readings.withColumn("_bucket", window_start(F.col("arrived_at"), 1)).withColumn(
         "window_end", window_end(F.col("ctime"), seconds))
     per_bucket = r.groupBy("sensor", "_bucket").agg(F.max("ctime").alias("_bmax"))
-    # One row per topic and arrival minute: ordered scan over that small table.
+    # One row per topic and arrival second: ordered scan over that small table.
     before = per_bucket.withColumn("_prev_max", F.max("_bmax").over(
         Window.partitionBy("sensor").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
     within = Window.partitionBy("sensor", "_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)

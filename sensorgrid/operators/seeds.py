@@ -30,17 +30,23 @@ def assign_device_ids(survey: DataFrame, order_col: str = "line_no") -> DataFram
     return global_row_number(survey, [order_col], out="device_id")
 
 
+def _leading(survey: DataFrame, n: int, order_col: str) -> DataFrame:
+    """The rows up to the n-th smallest ``order_col``, which is found from that column alone."""
+    last = survey.select(order_col).orderBy(order_col).limit(n).agg(F.max(order_col)).scalar()
+    return survey.where(F.col(order_col) <= last)
+
+
 def first_n(survey: DataFrame, n: int, order_col: str = "line_no") -> DataFrame:
     """The n rows earliest in file order, repeats included (all rows if fewer)."""
     if n <= 0:
         return survey.limit(0)
-    return assign_device_ids(survey, order_col).where(F.col("device_id") <= F.lit(int(n))).drop("device_id")
+    return assign_device_ids(_leading(survey, n, order_col), order_col).where(F.col("device_id") <= n).drop("device_id")
 
 
 def seeds(survey: DataFrame, n: int, order_col: str = "line_no") -> DataFrame:
     """First n survey lines as seed devices: device_id, latitude, longitude, base_value (cpm)."""
-    numbered = assign_device_ids(survey, order_col)
-    return (numbered.where(F.col("device_id") <= F.lit(int(max(n, 0))))
+    numbered = assign_device_ids(_leading(survey, max(n, 0), order_col), order_col)
+    return (numbered.where(F.col("device_id") <= max(n, 0))
             .select("device_id", "latitude", "longitude", F.col("cpm").alias("base_value")))
 
 

@@ -3,11 +3,16 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sensorgrid.functions.geo import haversine_km_py
 from sensorgrid.operators import readings as R
 from sensorgrid.operators import reports as Rep
 from sensorgrid.operators import sketches as SK
+from sensorgrid.operators.calibration import Calibration
+from sensorgrid.operators.heatmap import heatmap_cells
+from sensorgrid.operators.lateness import flag_behind_watermark
+from sensorgrid.operators.means import calibrate_means, device_window_means, merged_means
 from sensorgrid.sources.tables import TableSet
 
 
@@ -139,3 +144,95 @@ def test_dose_summary_ignores_nan(spark):
     got = {r.deviceid: r for r in Rep.dose_summary(df).collect()}
     assert got[1].windows == 2 and got[1].max_radiation == 0.5 and got[1].avg_air == 2.0
     assert got[2].min_radiation is None and got[2].avg_air is None and not math.isnan(got[1].avg_radiation)
+
+
+def _windows(frame, keys):
+    return frame.assign(end=frame["ctime"].dt.floor("min") + pd.Timedelta(minutes=1)).groupby(keys)
+
+
+def test_late_arrivals(tables, frames):
+    _, valid = frames
+    expected = {}
+    for (topic, end), g in _windows(valid, ["sensor", "end"]):
+        late = int((g["arrived_at"] > end + pd.Timedelta(minutes=1)).sum())
+        expected[topic, end] = (len(g), late, round((g["arrived_at"] - g["ctime"]).max().total_seconds(), 6))
+    got = Rep.late_arrivals(R.valid_readings(tables.messages())).toPandas()
+    assert {(r.topic, r.window_end): (r.readings, r.late, round(r.max_lag_seconds, 6)) for r in got.itertuples()} == expected
+
+
+def test_readings_behind_the_watermark(tables, frames):
+    _, valid = frames
+    minute = pd.Timedelta(minutes=1)
+    latest, expected = {}, set()
+    for r in valid.sort_values(["arrived_at", "partition", "offset"]).itertuples():
+        if r.sensor in latest and latest[r.sensor] >= r.ctime.floor("min") + 2 * minute:
+            expected.add((r.sensor, r.partition, r.offset))
+        latest[r.sensor] = max(r.ctime, latest.get(r.sensor, r.ctime))
+    flagged = flag_behind_watermark(R.valid_readings(tables.messages(), keep=("arrived_at", "partition", "offset")))
+    assert flagged.count() == len(valid)
+    assert {(r.sensor, r.partition, r.offset) for r in flagged.where("behind_watermark").collect()} == expected
+
+
+def test_unregistered_devices(tables, frames):
+    _, valid = frames
+    known = set(tables.homes().toPandas()["device_id"])
+    got = Rep.unregistered_devices(R.valid_readings(tables.messages()), tables.homes()).toPandas()
+    assert len(got) == got["device_id"].nunique() and set(got["device_id"]) == set(valid["device_id"]) - known
+
+
+def test_registry_coverage(tables, frames):
+    _, valid = frames
+    homes = tables.homes().toPandas()
+    heard = {}
+    for (device, end), g in _windows(valid, ["device_id", "end"]):
+        heard[device, end] = set(g["sensor"])
+    got = Rep.home_sensor_availability(R.valid_readings(tables.messages()), tables.homes()).toPandas()
+    assert sorted(got["device_id"]) == sorted(homes["device_id"])
+    per_home = {}
+    for (device, _), sensors in heard.items():
+        per_home.setdefault(device, []).append(sensors)
+    for r in got.itertuples():
+        windows = per_home.get(r.device_id, [])
+        assert r.radiation_windows == sum("radiation" in s for s in windows)
+        assert r.air_windows == sum("airquality" in s for s in windows)
+        assert r.both_windows == sum(len(s) == 2 for s in windows)
+    known = set(homes["device_id"])
+    got = Rep.window_coverage(R.valid_readings(tables.messages()), tables.homes()).toPandas()
+    assert set(got["ctime"]) == {end for _, end in heard}
+    for r in got.itertuples():
+        inside = [s for (device, end), s in heard.items() if end == r.ctime and device in known]
+        others = sum(end == r.ctime and device not in known for device, end in heard)
+        assert (r.registered, r.silent_homes, r.other_devices) == (len(homes), len(homes) - len(inside), others)
+        assert (r.radiation_homes, r.air_homes, r.both_homes) == (
+            sum("radiation" in s for s in inside), sum("airquality" in s for s in inside), sum(len(s) == 2 for s in inside))
+
+
+def test_negative_doses_and_latest_results(tables, frames):
+    _, valid = frames
+    coefficients = Calibration.from_table(tables.calibration())
+    means = calibrate_means(device_window_means(R.valid_readings(tables.messages())), coefficients)
+    slope, intercept = next((r.slope, r.intercept) for r in tables.calibration().collect() if r.sensor == "radiation")
+    key = ["device_id", "latitude", "longitude", "end"]
+    averages = {s: _windows(valid[valid["sensor"] == s], key)["value"].agg(lambda v: sum(v) / len(v)) for s in ("radiation", "airquality")}
+    expected = {k for k, mean in averages["radiation"].items() if slope * mean + intercept < 0}
+    got = Rep.negative_doses(means).toPandas()
+    assert {(r.device_id, r.latitude, r.longitude, r.window_end) for r in got.itertuples()} == expected and len(got) == len(expected)
+    latest = {}
+    for device, lat, lon, end in set(averages["radiation"].index) & set(averages["airquality"].index):
+        latest[device] = min(latest.get(device, (math.inf,)), (-end.value, lat, lon))
+    rows = Rep.latest_per_device(merged_means(R.valid_readings(tables.messages()), coefficients, how="inner")).toPandas()
+    assert {r.deviceid: (-r.ctime.value, r.latitude, r.longitude) for r in rows.itertuples()} == latest
+
+
+def test_heatmap_cells(tables, frames):
+    _, valid = frames
+    means = device_window_means(R.valid_readings(tables.messages())).withColumn("calibrated", F.col("mean"))
+    expected = {}
+    for (sensor, _, lat, lon, end), g in _windows(valid, ["sensor", "device_id", "latitude", "longitude", "end"]):
+        mean = sum(g["value"]) / len(g)
+        if math.isfinite(mean) and mean >= 0:  # others are faulty units
+            expected.setdefault((sensor, end, math.floor(lat * 10), math.floor(lon * 10)), []).append(mean)
+    got = {(r.sensor, r.ctime, r.cell_lat, r.cell_lon): (r.n, r.mean, r.max) for r in heatmap_cells(means).toPandas().itertuples()}
+    assert got.keys() == expected.keys()
+    for key, found in expected.items():
+        assert got[key] == (len(found), pytest.approx(sum(found) / len(found), rel=1e-9), pytest.approx(max(found), rel=1e-9))

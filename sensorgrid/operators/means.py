@@ -68,16 +68,3 @@ def results_layout(grouped: DataFrame, calibration: Calibration) -> DataFrame:
         F.col("device_id").alias("deviceid"), "latitude", "longitude", F.col("ctime_end").alias("ctime"),
         F.when(F.col("_nrad") > 0, calibration.apply(RADIATION, F.col("_rad"))).alias("radiation"),
         F.when(F.col("_nair") > 0, calibration.apply(AIRQUALITY, F.col("_air"))).alias("air"))
-
-
-def join_sensor_means(radiation: DataFrame, air: DataFrame, how: str = "inner") -> DataFrame:
-    """Merge two already-calibrated sensor tables on (device, position, window).
-
-    For callers holding separate per-sensor tables with columns device_id,
-    latitude, longitude, window_end, calibrated. NULL-safe on coordinates.
-    """
-    r = radiation.select("device_id", "latitude", "longitude", "window_end", F.col("calibrated").alias("radiation"))
-    a = air.select("device_id", "latitude", "longitude", "window_end", F.col("calibrated").alias("air"))
-    joined = r.join(a, ["device_id", "latitude", "longitude", "window_end"], "full_outer" if how == "outer" else how)
-    return joined.select(F.col("device_id").alias("deviceid"), "latitude", "longitude",
-                         F.col("window_end").alias("ctime"), "radiation", "air")

@@ -126,9 +126,3 @@ def rejected_messages(messages: DataFrame, topics: Sequence[str] = SENSORS) -> D
     """Rejected messages exactly as read (payload text untouched), with the reason code."""
     return judge(messages, topics).where(~F.col("valid")).select(
         "topic", "partition", "offset", "arrived_at", "msg_key", F.col("payload").alias("value"), "reason")
-
-
-def split_valid_rejected(messages: DataFrame, topics: Sequence[str] = SENSORS,
-                         keep: Sequence[str] = ("arrived_at",)) -> tuple[DataFrame, DataFrame]:
-    """Quarantine mode: (valid readings, rejected messages with reasons)."""
-    return valid_readings(messages, topics, keep), rejected_messages(messages, topics)

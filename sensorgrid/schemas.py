@@ -17,13 +17,8 @@ ENVELOPE_FIELDS = ("deviceID", "latitude", "longitude", "value", "ctime")
 # Raw broker messages, as a Kafka source or the message log provides them.
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "arrived_at", "msg_key", "value")
 
-# Validated readings: one row per valid message.
-READING_COLUMNS = ("sensor", "device_id", "latitude", "longitude", "value", "ctime")
-
 # Results sink, in insert order.
 RESULT_COLUMNS = ("deviceid", "latitude", "longitude", "ctime", "radiation", "air")
-RESULT_SCHEMA = ("deviceid bigint, latitude double, longitude double, ctime timestamp, "
-                 "radiation double, air double")
 RESULT_KEY = ("deviceid", "latitude", "longitude", "ctime")
 
 # Tumbling window length of the averaging step.

@@ -18,11 +18,6 @@ def read_payload_folders(spark: SparkSession, root: str) -> DataFrame:
     return df.select("topic", F.col("value").alias("line"))
 
 
-def payload_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The stored lines shaped as messages (topic, value) for the processing jobs."""
-    return spark.read.schema(FEED_SCHEMA).text(root).select("topic", "value")
-
-
 def stream_payload_folders(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored lines as a file stream of (topic, value), new files picked up as they land."""
     reader = spark.readStream.schema(FEED_SCHEMA).format("text")

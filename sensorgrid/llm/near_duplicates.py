@@ -5,9 +5,12 @@
    0.8 agree in no band once in ten million pairs.
 2. Documents with equal shingle sets count as one from here on.
 3. In each bucket (band and its minima) every document is paired with the
-   smallest one only, and a pair stays if its signatures agree in enough
-   places. The components of these pairs are the families: small groups outside
-   of which no links can be.
+   smallest one, and a pair stays if its signatures agree in enough places.
+   Documents that are not close to the smallest one, such as pages that only
+   share a passage with it, are also compared with each other. Signatures that
+   are alike differ in few places, so of two linked documents either both are
+   paired with the smallest one or both are in that comparison. The components
+   of these pairs are the families: small groups outside of which no links can be.
 4. Within a family every pair is decided on full shingle sets, by sparse counts
    and matrix products. A family too large for one task is cut into blocks, and
    each pair of blocks is a task. Only the edges that span the links come out.
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ from sensorgrid.session import shared_dir, ship_package
 BANDS, ROWS = 40, 5
 FAMILY_LIKENESS = 0.4
 """Estimated likeness from which a document and its bucket's smallest one share a family: far below any link."""
+MARGIN = 0.15
+"""How far the estimated likeness of a link can be below its true one: five standard deviations."""
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_500_000, 1_500
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
@@ -91,18 +97,49 @@ def _sketch(width: int):
     return run
 
 
-def _alike(least: float):
-    """Keep the pairs whose signatures agree as those of texts with at least that likeness do."""
+def _agreement(likeness: float) -> float:
+    """The share of places in which signatures of texts with that likeness agree, some of them by chance."""
+    return likeness + (1 - likeness) / 256
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
+
+
+def _judge(least: float, close: float):
+    """Whether each pair is ``alike``, and as ``apart`` the buckets of those that are not close."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1)
-                              for c in ("signature", "signature_b"))
-                agree = (one == other).mean(axis=1)
-                yield batch.select(["a", "b"]).filter(pa.array((agree - 1 / 256) / (1 - 1 / 256) >= least))
+                agree = (_signatures(batch["signature"]) == _signatures(batch["signature_b"])).mean(axis=1)
+                apart = pc.if_else(pa.array(agree < _agreement(close)), batch["buckets"], pa.scalar(None, batch["buckets"].type))
+                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(agree >= _agreement(least)), apart], names=["a", "b", "alike", "apart"])
+    return run
+
+
+def _compare(least: float):
+    """Edges that span the documents with at least that likeness in one bucket, or in two blocks of it."""
+    def run(table: pa.Table) -> pa.Table:
+        signatures = _signatures(table["signature"])
+        agree = np.zeros((len(signatures), len(signatures)), dtype=np.uint8)
+        for place in np.ascontiguousarray(signatures.T):
+            agree += place[:, None] == place
+        linked = agree >= signatures.shape[1] * _agreement(least)
+        np.fill_diagonal(linked, False)
+        child, parent = spanning_edges(linked)
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"a": pa.array(ids[child], pa.int64()), "b": pa.array(ids[parent], pa.int64())})
     return run
 
 
+def _block_pairs(members: DataFrame, blocks: DataFrame, group: str) -> DataFrame:
+    """``members`` (doc_id and ``group``) dealt over their group's ``blocks``: a row for each pair of blocks (i, j) to compare them in."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (members.join(blocks, group).withColumn("block", block)
+            .select("doc_id", group, "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("doc_id", group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
 def shared_counts(sets: np.ndarray, owners: np.ndarray, n: int, common: int = 32) -> np.ndarray:
     """An n x n matrix: how many values each two owners share. ``owners`` says whose each value is."""
     order = np.argsort(sets, kind="stable")
@@ -166,21 +203,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     placed = firsts.select("doc_id", F.explode("buckets").alias("bucket"))
     heads = placed.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = placed.join(heads, "bucket").where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
+    pairs = placed.join(heads, "bucket").where("doc_id > head").groupBy(F.col("doc_id").alias("a"), F.col("head").alias("b")).agg(F.collect_list("bucket").alias("buckets"))
     signatures = firsts.select("doc_id", "signature")
-    alike = (pairs.join(signatures.withColumnRenamed("doc_id", "a"), "a")
-             .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b")), "b")
-             .mapInArrow(_alike(FAMILY_LIKENESS), "a long, b long"))
-    families = connected_components(alike)
+    # two signatures that differ in few places are about as far from any third one
+    linked = percent / 100 - MARGIN
+    judged = (pairs.join(signatures.withColumnRenamed("doc_id", "a"), "a")
+              .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b")), "b")
+              .mapInArrow(_judge(FAMILY_LIKENESS, FAMILY_LIKENESS + 1 - linked), "a long, b long, alike boolean, apart array<long>").checkpoint())
+    apart = judged.select(F.col("a").alias("doc_id"), F.explode("apart").alias("bucket"))
+    crowds = apart.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    others = (_block_pairs(apart, crowds, "bucket").join(signatures, "doc_id")
+              .groupBy("bucket", "i", "j").applyInArrow(_compare(linked), "a long, b long"))
+    families = connected_components(judged.where("alike").select("a", "b").unionByName(others))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
     members = families.withColumnRenamed("node", "doc_id").join(firsts.select("doc_id", "n_shingles"), "doc_id")
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (members.join(blocks, "component").withColumn("block", block)
-               .select("doc_id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-               .select("doc_id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    members = _block_pairs(members, blocks, "component")
     # rows that repeat a doc_id: only the one whose text has the set that stands for it
     links = (texts.join(members, "doc_id").dropDuplicates(["doc_id", "i", "j"])
              .groupBy("component", "i", "j").applyInArrow(_confirm(width, percent), "a long, b long"))

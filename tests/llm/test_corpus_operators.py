@@ -81,6 +81,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_meet_in_buckets_headed_by_excerpts(spark):
+    passage, rng = [f"p{k}" for k in range(60)], np.random.default_rng(0)
+    excerpts = [" ".join(rng.permutation(passage)[:18]) for _ in range(5000)]
+    pages = [" ".join([*passage, *(f"{own}{k}" for k in range(6))]) for own in "ab"]  # 60 of 72 words are in both
+    docs = spark.createDataFrame([*enumerate(excerpts + pages)], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates(docs, 1).where("doc_id >= 5000").collect()] == [5000, 5000]
+
+
 def test_fingerprints_merge_and_estimate_containment():
     page, rest = " ".join(words(1, 2000)), " ".join(words(2, 20000))
     part, whole, other, short, empty = sketches(pa.array([page, page + " " + rest, rest, "a b", None]))

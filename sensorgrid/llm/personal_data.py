@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, payment cards and international phone numbers
 have exact patterns, and every match stays. Other spans that look like one of
-them (a phone number without its plus sign, a card number with a typing error, an
+them (a phone number without its plus sign or any separators, a card number with a typing error, an
 address with a spelled-out sign) are only candidates. Three labelers vote on each:
 a format pattern, a gazetteer, and the words before it. Expectation-maximisation
 estimates from their agreement over the whole corpus how reliable each labeler
@@ -35,9 +35,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_LOOSE = re.compile(r"(?<![\w+])(?:\([0-9]{2,4}\) ?)?[0-9]{2,}(?:[ .-][0-9]{2,})+(?![\w])|(?<![\w.%+-])[\w.%+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{2,63})+")
-_PHONE_FORMAT = re.compile(r"\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}")
+_LOOSE = re.compile(r"(?<![\w+])(?:\([0-9]{2,4}\) ?)?(?:[0-9]{2,}(?:[ .-][0-9]{2,})+|[0-9]{5,19})(?![\w])|(?<![\w.%+-])[\w.%+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{2,63})+")
+_PHONE_FORMAT = re.compile(r"\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{3}[ .-][0-9]{4}")
 _CARD_FORMAT = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}")
+# Written like numbers of any other sort, so the format has no vote.
+_PLAIN_FORMAT = re.compile(r"[0-9]+|[0-9]{4}[ .-][0-9]{4}")
 _CONTEXT = {
     "phone": re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|telefon|anruf|teléfono|llame|téléphone|appelez)\b\W*$", re.I),
     "card": re.compile(r"\b(?:card|visa|mastercard|amex|credit|karte|kreditkarte|tarjeta|carte)\b\W*$", re.I),
@@ -92,12 +94,13 @@ def candidates(text: str, base: list[Span]) -> list[tuple[Span, tuple[int, ...]]
             kind, shape, known = "email", True, any(host in m[0].lower() for host in _MAIL_HOSTS)
         elif 13 <= len(digits) <= 19:
             kind, shape, known = "card", bool(_CARD_FORMAT.fullmatch(m[0])), digits.startswith(_CARD_STARTS)
-        elif 9 <= len(digits) <= 12:
+        elif 7 <= len(digits) <= 12:
             kind, shape, known = "phone", bool(_PHONE_FORMAT.fullmatch(m[0])), any(part in digits[:7] for part in _PHONE_PARTS)
         else:
             continue
         context = 1 if _CONTEXT[kind].search(before) else -1 if any(c.search(before) for c in _CONTEXT.values()) else 0
-        found.append(((kind, start, end), (1 if shape else -1, 1 if known else -1, context, KINDS.index(kind), min(len(re.split(r"[ .-]", m[0])), 6))))
+        form = 1 if shape else 0 if _PLAIN_FORMAT.fullmatch(m[0]) else -1
+        found.append(((kind, start, end), (form, 1 if known else -1, context, KINDS.index(kind), min(len(re.split(r"[ .-]", m[0])), 6))))
     return found
 
 

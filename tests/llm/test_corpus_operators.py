@@ -151,3 +151,12 @@ def test_personal_data_spans(spark):
     rows = {r.doc_id: r for r in personal_data.find(docs, personal_data.train(docs), redact=True).collect()}
     assert "@c.example" not in rows[1].text and "<CARD>" in rows[1].text and rows[4].text == "plain words"
     assert rows[2].text is None and rows[2].base == [] and rows[5].base == []
+
+
+def test_numbers_without_separators_are_judged(spark):
+    # Numbers are made up for the test; the card number fails its checksum.
+    private = ["call 5551234567", "phone 5551234", "tel 555-1234", "visa 4111111111111112"]
+    other = ["order 20240115", "on 2024-01-15", "part 310098217", "id 7310098217731009"]
+    docs = spark.createDataFrame([*enumerate(private + other * 3)], "doc_id long, text string")
+    found = personal_data.find(docs, personal_data.train(docs), redact=True).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["call <PHONE>", "phone <PHONE>", "tel <PHONE>", "visa <CARD>", *other * 3]

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm import language_id, personal_data, toxicity
+from sensorgrid.llm import language_id, language_model, personal_data, toxicity
 from sensorgrid.llm.mixing import mix, word_count
 from sensorgrid.llm.near_duplicates import near_duplicates
 from sensorgrid.llm.near_vectors import near_vectors
@@ -21,6 +21,7 @@ from sensorgrid.llm.packing import pack, token_pieces
 from sensorgrid.llm.tokens import token_counts
 from sensorgrid.llm.url_filter import judge_urls
 from sensorgrid.operators.ranking import global_row_number
+from sensorgrid.session import scratch_path
 
 WINDOW = 4096
 END_ID = 2
@@ -107,3 +108,13 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find(docs, personal_data.train(docs))
     counts = [F.size(F.filter("base", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("found").alias("spans"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log-probability, by a bigram model that learned from nine documents in ten."""
+    docs = _read(spark, tables_dir, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    folder = scratch_path(spark, "language_model")
+    totals = language_model.train(docs.where(~apart), folder)
+    return (language_model.log_probabilities(docs, folder, totals)
+            .select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

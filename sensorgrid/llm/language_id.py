@@ -56,30 +56,40 @@ class LanguageModel:
         return np.clip((has.astype(np.float32) @ self.weights / norm[:, None] + 1) / 2, 0, 1)
 
 
-def fit(has: np.ndarray, languages: list[str], landmarks: int = 400, ridge: float = 0.1) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nystroem features of the given texts."""
+def _unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Presence rows from packed bits, scaled to length 1."""
+    has = np.unpackbits(bits, axis=1).astype(np.float32)
+    has /= np.sqrt(np.maximum(has.sum(axis=1, keepdims=True), 1))
+    return has
+
+
+def fit(bits: np.ndarray, languages: list[str], landmarks: int = 400, ridge: float = 0.1) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on Nystroem features of texts, given as packed presence rows.
+
+    Only the landmarks are unpacked as a whole; all other rows are compared with them in small blocks.
+    """
     names = sorted(set(languages))
-    unit = has.astype(np.float32) / np.sqrt(np.maximum(has.sum(axis=1), 1))[:, None]
-    chosen = unit[np.random.default_rng(0).permutation(len(unit))[:landmarks]]
+    chosen = _unit_rows(bits[np.random.default_rng(0).permutation(len(bits))[:landmarks]])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     good = values > 1e-4 * values[-1]
     whiten = vectors[:, good] / np.sqrt(values[good])
-    features = (unit @ chosen.T) @ whiten
+    features = np.concatenate([_unit_rows(bits[k : k + BATCH]) @ chosen.T for k in range(0, len(bits), BATCH)]) @ whiten
     sides = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     beta = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ sides)
-    return LanguageModel(names, (chosen.T @ (whiten @ beta)).astype(np.float32))
+    return LanguageModel(names, chosen.T @ (whiten @ beta).astype(np.float32))
 
 
-def train(docs: DataFrame, usable: Column, per_language: int = 500) -> LanguageModel | None:
-    """A model from at most ``per_language`` rows of each non-null ``lang`` for which ``usable`` holds.
+def train(docs: DataFrame, usable: Column, per_language: int = 500, most: int = 8000) -> LanguageModel | None:
+    """A model from at most ``per_language`` rows of each non-null ``lang`` for which ``usable`` holds, and ``most`` in all.
 
-    The rows are those with the smallest hash of doc_id, so reruns agree. None
-    if there is no such row.
+    The rows are those with the smallest hash of doc_id, so reruns agree; with many
+    languages, each gets fewer. None if there is no such row.
     """
     ship_package(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id", F.col("lang").alias("label")))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+              .orderBy("place", "lang").limit(most).select("doc_id", F.col("lang").alias("label")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,14 +98,14 @@ def train(docs: DataFrame, usable: Column, per_language: int = 500) -> LanguageM
                 bits = np.packbits(presence(part["text"]), axis=1)
                 yield pa.RecordBatch.from_arrays([part["label"], pa.array([row.tobytes() for row in bits], pa.binary())], names=["label", "bits"])
 
-    # the sample is bounded by the number of languages, and so is what comes back: 4 KB for each row
+    # the sample is bounded, and so is what comes back: 4 KB for each row
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("label", "text")
     rows = sample.mapInArrow(run, "label string, bits binary").collect()
     if not rows:
         return None
     rows.sort(key=lambda row: (row.label, bytes(row.bits)))
-    has = np.unpackbits(np.frombuffer(b"".join(bytes(row.bits) for row in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(bool)
-    return fit(has, [row.label for row in rows])
+    bits = np.frombuffer(b"".join(bytes(row.bits) for row in rows), np.uint8).reshape(len(rows), -1)
+    return fit(bits, [row.label for row in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

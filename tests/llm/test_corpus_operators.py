@@ -160,3 +160,14 @@ def test_numbers_without_separators_are_judged(spark):
     docs = spark.createDataFrame([*enumerate(private + other * 3)], "doc_id long, text string")
     found = personal_data.find(docs, personal_data.train(docs), redact=True).orderBy("doc_id").collect()
     assert [r.text for r in found] == ["call <PHONE>", "phone <PHONE>", "tel <PHONE>", "visa <CARD>", *other * 3]
+
+
+def test_language_scores_equal_the_kernel_written_out():
+    # Two made-up languages; every text is a landmark, so the regression is exact.
+    texts = [" ".join(w + "ae"[k % 2] for w in words(k, 12)) for k in range(40)]
+    has = language_id.presence(pa.array(texts))
+    model = language_id.fit(np.packbits(has, axis=1), ["ab"[k % 2] for k in range(40)], ridge=0.1)
+    kernel = np.array([[(x & y).sum() / np.sqrt(x.sum() * y.sum()) for y in has] for x in has])
+    side = np.array([1.0 if k % 2 == 0 else -1.0 for k in range(40)])
+    want = (kernel @ np.linalg.solve(kernel + 0.1 * np.eye(40), side) + 1) / 2
+    assert np.allclose(model.scores(has)[:, 0], np.clip(want, 0, 1), atol=1e-3)

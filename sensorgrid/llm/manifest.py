@@ -99,6 +99,8 @@ def _descend(requests: DataFrame, segments: DataFrame, columns: Sequence[str]) -
         return pa.table([*(wanted[c] for c in columns), pa.array(reached, pa.string()), pa.array(paths, pa.list_(pa.list_(pa.string()))), pa.array(tops, pa.string())],
                         names=[*columns, "digest", "path", "top"])
 
+    # both sides may come from one table, whose columns need new identities then
+    requests, segments = (side.select(*(F.col(c).alias(c) for c in side.columns)) for side in (requests, segments))
     kinds = dict(requests.dtypes)
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + ", digest string, path array<array<string>>, top string"
     return (requests.groupBy("tree", F.floor(F.col("place") / WIDTH).alias("segment"))

@@ -66,21 +66,32 @@ def by_topic(parsed: Column, topic: Column, topics: Sequence[str] = SENSORS) ->
     return expr
 
 
-def one_object(value: Column) -> Column:
+def _plain_envelope(value: Column, topic: Column) -> Column:
+    """TRUE for the ordinary payload, told by its braces alone: two open before the first field, and the only two that close end the text."""
+    size = F.octet_length(value)
+    return (value.startswith(F.concat(F.lit('{"'), topic, F.lit('": {'))) & value.endswith("}}")
+            & (F.octet_length(F.substring_index(value, "}", 1)) == size - 2)
+            & (F.octet_length(F.substring_index(value, "{", 3)) == size)
+            & ~value.contains("INF") & ~value.contains("+Inf"))
+
+
+def one_object(value: Column, topic: Column) -> Column:
     """TRUE when nothing follows the object that the text starts with.
 
     The reader stops at the end of the first object and takes ``INF`` for a
-    number, so both are looked for in the text outside of strings.
+    number, so both are looked for in the text outside of strings, unless the
+    payload is an ordinary one.
     """
     bare = F.regexp_replace(value, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
     balanced = F.length(F.translate(bare, "{", "")) == F.length(F.translate(bare, "}", ""))
     second = bare.rlike(r"\}\s*\{") | (bare.rlike(r"\}\s*,\s*\{") & ~bare.contains("["))
-    return bare.rlike(r"\}\s*\z") & balanced & ~second & ~bare.rlike(r"INF|\+Inf")
+    return F.when(_plain_envelope(value, topic), F.lit(True)).otherwise(
+        bare.rlike(r"\}\s*\z") & balanced & ~second & ~bare.rlike(r"INF|\+Inf"))
 
 
-def parse_ok(value: Column, parsed: Column) -> Column:
-    """TRUE when the text parsed as one JSON object without reader errors."""
-    return value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & one_object(value)
+def parse_ok(parsed: Column) -> Column:
+    """TRUE when the reader made an object of the text without errors; it may have left text behind it."""
+    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
 
 
 def needs_exact_read(value: Column, typed: Column, typed_env: Column) -> Column:
@@ -104,25 +115,46 @@ def variant_is_object(v: Column) -> Column:
     return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
 
 
-def variant_integer(envelope: Column, name: str) -> Column:
-    """A JSON integer field as BIGINT; NULL for any other JSON type or overflow."""
-    v = _field(envelope, name)
+def integer_value(v: Column) -> Column:
+    """A JSON integer as BIGINT; NULL for any other JSON type or overflow."""
     return F.when(F.schema_of_variant(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
 
 
-def variant_number(envelope: Column, name: str) -> Column:
-    """A JSON number field as DOUBLE; NULL for strings, booleans, null, objects."""
-    v = _field(envelope, name)
+def number_value(v: Column) -> Column:
+    """A JSON number as DOUBLE; NULL for strings, booleans, null, objects."""
     kind = F.schema_of_variant(v)
     return F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(v, "$", "double"))
 
 
-def variant_string(envelope: Column, name: str) -> Column:
-    """A JSON string field as text, unchanged; NULL for any other JSON type."""
-    v = _field(envelope, name)
+def string_value(v: Column) -> Column:
+    """A JSON string as text, unchanged; NULL for any other JSON type."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
+def variant_integer(envelope: Column, name: str) -> Column:
+    return integer_value(_field(envelope, name))
+
+
+def variant_number(envelope: Column, name: str) -> Column:
+    return number_value(_field(envelope, name))
+
+
+def variant_string(envelope: Column, name: str) -> Column:
+    return string_value(_field(envelope, name))
+
+
+def variant_fields(envelope: Column) -> Column:
+    """The fields of a JSON object as a map from their names, as spelled, to their values; NULL for anything else."""
+    return F.when(variant_is_object(envelope), F.try_variant_get(envelope, "$", "map<string, variant>"))
+
+
+def field_in_any_case(fields: Column, name: str) -> Column:
+    """The field spelled exactly so or, without one, the only field spelled so but for case; NULL if there are several."""
+    spellings = F.filter(F.map_keys(fields), lambda key: F.lower(key) == F.lit(name.lower()))
+    exact = F.map_contains_key(fields, name)
+    return F.when(exact, fields.getItem(name)).when(F.size(spellings) == 1, F.element_at(fields, F.get(spellings, F.lit(0))))
+
+
 def json_number_text(x: Column) -> Column:
     """JSON text of a double: bare NaN/Infinity/-Infinity tokens, null for NULL.
 

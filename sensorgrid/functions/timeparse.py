@@ -12,17 +12,8 @@ EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]
 
 def parse_event_time(text: Column) -> Column:
     """Strictly parse payload time text to a UTC timestamp; NULL if not a real date-time."""
-    parts = F.split(text, "[- :]")
-
-    def part(i: int) -> Column:
-        return parts.getItem(i).try_cast("int")
-
-    matches = text.rlike(EVENT_TIME_PATTERN)
-    # make_timestamp rolls second 60 into the next minute; that is not a real time.
-    real_second = part(5) <= F.lit(59)
-    ts = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5).cast("decimal(16,6)"),
-                              F.lit("UTC"))
-    return F.when(matches & real_second, ts)
+    # the pattern fixes the layout, the cast rejects what is no real date-time; Z makes it UTC in any session
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def format_event_time(ts: Column) -> Column:

@@ -10,6 +10,8 @@ partial row per task) instead of two aggregations and a join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,12 @@ def calibrate_means(means: DataFrame, calibration: Calibration) -> DataFrame:
 
 
 def merged_means(readings: DataFrame, calibration: Calibration, seconds: int = WINDOW_SECONDS,
-                 time_col: str = "ctime", how: str = "outer") -> DataFrame:
+                 time_col: str = "ctime", how: str = "outer", counted: Sequence[str] = ()) -> DataFrame:
     """Calibrated radiation and air means per (device, position, window), in sink layout.
 
+    For each boolean column named in ``counted`` there is one more column, with
+    the number of readings of both sensors for which it is true.
+
     ``how='outer'`` keeps homes that report one sensor (the other is NULL);
     ``how='inner'`` keeps rows where both sensors reported, the results table.
     """
@@ -54,17 +59,18 @@ def merged_means(readings: DataFrame, calibration: Calibration, seconds: int = W
                .agg(F.avg(F.when(F.col("sensor") == RADIATION, F.col("value"))).alias("_rad"),
                     F.avg(F.when(F.col("sensor") == AIRQUALITY, F.col("value"))).alias("_air"),
                     F.count(F.when(F.col("sensor") == RADIATION, F.lit(1))).alias("_nrad"),
-                    F.count(F.when(F.col("sensor") == AIRQUALITY, F.lit(1))).alias("_nair")))
+                    F.count(F.when(F.col("sensor") == AIRQUALITY, F.lit(1))).alias("_nair"),
+                    *[F.count(F.when(F.col(c), F.lit(1))).alias(c) for c in counted]))
     if how == "inner":
         grouped = grouped.where((F.col("_nrad") > 0) & (F.col("_nair") > 0))
     elif how != "outer":
         raise ValueError(f"unknown merge mode {how!r}")
-    return results_layout(grouped, calibration)
+    return results_layout(grouped, calibration, counted)
 
 
-def results_layout(grouped: DataFrame, calibration: Calibration) -> DataFrame:
-    """Project grouped sensor means to deviceid, latitude, longitude, ctime, radiation, air."""
+def results_layout(grouped: DataFrame, calibration: Calibration, keep: Sequence[str] = ()) -> DataFrame:
+    """Project grouped sensor means to deviceid, latitude, longitude, ctime, radiation, air, and the columns to keep."""
     return grouped.select(
         F.col("device_id").alias("deviceid"), "latitude", "longitude", F.col("ctime_end").alias("ctime"),
         F.when(F.col("_nrad") > 0, calibration.apply(RADIATION, F.col("_rad"))).alias("radiation"),
-        F.when(F.col("_nair") > 0, calibration.apply(AIRQUALITY, F.col("_air"))).alias("air"))
+        F.when(F.col("_nair") > 0, calibration.apply(AIRQUALITY, F.col("_air"))).alias("air"), *keep)

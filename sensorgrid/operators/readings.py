@@ -34,8 +34,10 @@ def judge(messages: DataFrame, topics: Sequence[str] = SENSORS) -> DataFrame:
     ``ctime``, ``reason`` (NULL when valid) and ``valid``.
 
     Ordinary payloads are parsed once by the typed reader; later projections
-    prune what they do not use.
+    prune what they do not use. Of a key that an object repeats, the last value
+    counts; the session is set to read it so.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     msgs = messages.withColumnRenamed("value", "payload")
     payload, topic = F.col("payload"), F.col("topic")
     step1 = msgs.select("*", P.parse_typed(payload, topics).alias("_typed"))
@@ -45,16 +47,17 @@ def judge(messages: DataFrame, topics: Sequence[str] = SENSORS) -> DataFrame:
     # The exact (VARIANT) read runs only for the rare rows that need it.
     step3 = step2.select("*", exact.alias("_exact"),
                          F.when(exact, P.parse_variant(payload, topics)).alias("_vjson"))
-    venv = F.when(P.parse_ok(payload, F.col("_vjson")), P.by_topic(F.col("_vjson"), topic, topics))
-    step4 = step3.select("*", venv.alias("_venv"))
-    fast, slow, tenv = ~F.col("_exact"), F.col("_venv"), F.col("_tenv")
+    ok = F.when(F.col("_exact"), P.parse_ok(F.col("_vjson"))).otherwise(P.parse_ok(F.col("_typed")))
+    step4 = step3.select("*", F.coalesce(ok & P.one_object(payload, topic), F.lit(False)).alias("parsed"))
+    # without a parsed message there is no envelope, and so no field
+    step5 = step4.select("*", F.when(F.col("parsed") & F.col("_exact"), P.by_topic(F.col("_vjson"), topic, topics)).alias("_venv"))
+    fast, slow, tenv = F.col("parsed") & ~F.col("_exact"), F.col("_venv"), F.col("_tenv")
 
     def pick(fast_value: Column, slow_value: Column) -> Column:
-        return F.when(fast, fast_value).otherwise(slow_value)
+        return F.when(fast, fast_value).when(F.col("_exact"), slow_value)
 
-    fields = step4.select(
-        *msgs.columns,
-        pick(P.parse_ok(payload, F.col("_typed")), P.parse_ok(payload, F.col("_vjson"))).alias("parsed"),
+    fields = step5.select(
+        *msgs.columns, "parsed",
         pick(tenv.isNotNull(), P.variant_is_object(slow)).alias("_envelope_ok"),
         pick(tenv.getField("deviceID"), P.variant_integer(slow, "deviceID")).alias("device_id"),
         pick(tenv.getField("latitude"), P.variant_number(slow, "latitude")).alias("latitude"),
@@ -62,8 +65,7 @@ def judge(messages: DataFrame, topics: Sequence[str] = SENSORS) -> DataFrame:
         pick(tenv.getField("value"), P.variant_number(slow, "value")).alias("value"),
         pick(tenv.getField("ctime"), P.variant_string(slow, "ctime")).alias("ctime_text"),
     )
-    timed = (fields.withColumn("parsed", F.coalesce(F.col("parsed"), F.lit(False)))
-             .withColumn("ctime", parse_event_time(F.col("ctime_text"))))
+    timed = fields.withColumn("ctime", parse_event_time(F.col("ctime_text")))
     reason = (F.when(~F.col("parsed"), F.lit(REASON_NOT_JSON))
               .when(~F.col("_envelope_ok"), F.lit(REASON_NO_ENVELOPE))
               .when(F.col("device_id").isNull(), F.lit(REASON_DEVICE_ID))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.operators import readings as R
+from sensorgrid.operators import repair
 from sensorgrid.operators.calibration import Calibration, calibrate_units
 from sensorgrid.operators.means import calibrate_means as _calibrate
 from sensorgrid.operators.means import device_window_means as _means
@@ -55,6 +56,13 @@ def inner_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_results(tables.messages(), load_calibration(tables))
 
 
+def repaired_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results rows that change, or appear, once readings with firmware slips are repaired."""
+    tables = TableSet(spark, tables_dir)
+    readings = repair.with_repaired_readings(tables.messages())
+    return merged_means(readings, load_calibration(tables), how="inner", counted=["repaired"]).where("repaired > 0")
+
+
 def sensor_results_backfill(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Batch replay of the whole message log into the results table.
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -93,3 +94,33 @@ def test_encode_round_trip(spark):
     text = encoded.where("offset = 9").collect()[0]["payload"]
     assert text.index("deviceID") < text.index("latitude") < text.index("longitude") < text.index("value") < text.index("ctime")
     assert '"2018-01-01 00:05:03"' in text
+
+
+def plain_decode(topic, text):
+    try:
+        whole = json.loads(text)
+    except (ValueError, TypeError):
+        whole = None
+    if not isinstance(whole, dict):
+        return (False, None, None, None, None, None)
+    found = whole.get(topic) if isinstance(whole.get(topic), dict) else {}
+    number = lambda x: float(x) if type(x) in (int, float) else None
+    device, time = found.get("deviceID"), found.get("ctime")
+    return (True, device if type(device) is int else None, *(number(found.get(n)) for n in ("latitude", "longitude", "value")), time if type(time) is str else None)
+
+
+def test_decoding_equals_a_plain_decoder(spark, sf001, odd):
+    whole = payload("radiation", 7, 37.5, 140.5, 30.0, "2018-01-01 00:00:00")
+    # Made-up damage: text behind the object, repeated keys, braces inside strings, numbers that JSON does not know.
+    behind = [whole + more for more in ("x", "{}", ",", " ", "}", " }}", '"}}', "]", "\x00", " x}}", ' {"a": {}}', "\n ")]
+    inside = [whole.replace('"value" : 30.0', field) for field in (
+        '"value": "x", "value": 30', '"value": 30, "value": "x"', '"value": 1, "value": 2', '"value": 3, "value": null', '"value": 3, "x": {"a": 1, "a": 2}',
+        '"value": 3, "x": "}"', '"value": 3, "x": "{"', '"value": 3, "x": "}}"', '"value": INF', '"value": 3, "x": INF', '"value": 3, "x": +Infinity',
+        '"value": 030', '"value": .5', '"value": 5.', '"value": 1e5', '"value": [3]', '"value": 3,, "x": 1', '"value": 3, "x": NaN', "'value': 3", '"value": 3, "x": "a\\"b}"')]
+    other = ['{"radiation": "{" }}', '{"radiation": {"x": "}}', '{"radiation": {"value": 2}, ' + whole[1:], whole[:-1] + ', "radiation": 5}', "null", "[]", "  ", "3"]
+    made = messages_df(spark, behind + inside + other).select("topic", "partition", "offset", "value")
+    for messages in (made, *(spark.read.parquet(f"{tables}/sensor_messages.parquet").select("topic", "partition", "offset", "value") for tables in (sf001, odd))):
+        texts = {tuple(r[:3]): r for r in messages.collect()}
+        for row in R.decode(messages).collect():
+            message = texts[tuple(row[:3])]
+            assert repr(tuple(row[3:])) == repr(plain_decode(message.topic, message.value)), message.value

@@ -62,15 +62,6 @@ def neighbour_pairs(points: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, id_
             .where(F.col("distance_km") <= F.lit(float(radius_km))))
 
 
-def neighbour_counts(homes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per located home: neighbours within the radius and the nearest distance."""
-    per_home = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("neighbors"),
-                                              F.min("distance_km").alias("nearest_km"))
-    return (located(homes).select("device_id").join(per_home, "device_id", "left")
-            .select("device_id", F.coalesce(F.col("neighbors"), F.lit(0)).cast("bigint").alias("neighbors"),
-                    "nearest_km"))
-
-
 def home_windows(homes: DataFrame, windows: DataFrame) -> DataFrame:
     """Every home paired with every observed window, however far apart the windows lie.
 
@@ -147,21 +138,23 @@ def _long(flagged: DataFrame) -> DataFrame:
     return flagged.select("device_id", "latitude", "longitude", "ctime", F.inline(F.array(*parts)))
 
 
+def distance_weight(distance_km: Column, power: float = 2.0) -> Column:
+    """1 / max(d, MIN_DISTANCE_KM) ^ power; power 0 weighs all alike."""
+    return F.lit(1.0) if power == 0 else F.lit(1.0) / F.pow(F.greatest(distance_km, F.lit(MIN_DISTANCE_KM)), F.lit(float(power)))
+
+
 def idw_predict(targets: DataFrame, pairs: DataFrame, donors: DataFrame, power: float = 2.0) -> DataFrame:
     """Inverse-distance-weighted value per target (device_id, ctime, sensor).
 
     ``pairs`` gives each target's neighbours within the radius, ``donors`` the
-    measured values (device_id, ctime, sensor, value). Weight is
-    1 / max(d, MIN_DISTANCE_KM) ^ power; power 0 gives the plain mean.
+    measured values (device_id, ctime, sensor, value); they count by ``distance_weight``.
     Targets without a donor are absent from the output.
     """
-    d = F.greatest(F.col("distance_km"), F.lit(MIN_DISTANCE_KM))
-    w = F.lit(1.0) if power == 0 else F.lit(1.0) / F.pow(d, F.lit(float(power)))
     donor = donors.select(F.col("device_id").alias("neighbor_id"), "ctime", "sensor", F.col("value").alias("_v"))
     return (targets.select("device_id", "ctime", "sensor")
             .join(pairs.select("device_id", "neighbor_id", "distance_km"), "device_id")
             .join(donor, ["neighbor_id", "ctime", "sensor"])
-            .withColumn("_w", w)
+            .withColumn("_w", distance_weight(F.col("distance_km"), power))
             .groupBy("device_id", "ctime", "sensor")
             .agg(F.try_divide(F.sum(F.col("_w") * F.col("_v")), F.sum("_w")).alias("predicted"),
                  F.count(F.lit(1)).alias("donors")))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.operators import clusters as C
 from sensorgrid.operators import heatmap as H
+from sensorgrid.operators import near_cells as NC
 from sensorgrid.operators import readings as R
 from sensorgrid.operators import search as S
 from sensorgrid.operators import spatial as SP
 from sensorgrid.operators import unit_health as UH
 from sensorgrid.operators.means import calibrate_means, device_window_means
+from sensorgrid.operators.nearest import nearest_with_sensor
+from sensorgrid.operators.survey import survey_check, survey_points, yearly_change
 from sensorgrid.plans.results import inner_results, load_calibration
 from sensorgrid.schemas import DEFAULT_RADIUS_KM, RADIATION
 from sensorgrid.session import scratch_path, shared_dir
@@ -43,8 +45,7 @@ def neighbors_within_10km(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per located home: homes within 10 km and the nearest distance (isolated homes show 0)."""
-    tables = TableSet(spark, tables_dir)
-    return SP.neighbour_counts(tables.homes(), home_pairs(tables))
+    return NC.neighbour_counts(TableSet(spark, tables_dir).homes())
 
 
 def coverage(tables: TableSet) -> DataFrame:
@@ -179,6 +180,20 @@ def search_results_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spatial_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of homes connected through chains of neighbours within 10 km."""
+    return NC.home_clusters(TableSet(spark, tables_dir).homes())
+
+
+def nearest_sensor_homes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each sensor that a home lacks, the nearest homes that have it, however far away."""
+    return nearest_with_sensor(TableSet(spark, tables_dir).homes(), k)
+
+
+def home_survey_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each home's usual radiation beside what the field survey measured around it."""
     tables = TableSet(spark, tables_dir)
-    nodes = SP.located(tables.homes()).select("device_id")
-    return C.connected_components(nodes, home_pairs(tables))
+    return survey_check(tables.homes(), R.valid_readings(tables.messages(), keep=()), survey_points(tables.survey()))
+
+
+def survey_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per map cell, by how much its surveyed radiation changes in a year."""
+    return yearly_change(survey_points(TableSet(spark, tables_dir).survey()))

@@ -7,6 +7,8 @@ other aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from sensorgrid.schemas import CELL_DEGREES, WINDOW_SECONDS
 # Quantile summary accuracy: rank error at most n / 10,000, well inside 0.5 % of n.
 QUANTILE_ACCURACY = 10_000
 
+# Sketches of 2^14 registers are off by 0.7 % as a rule, and exact but for rounding in small cells.
+SKETCH_BITS = 14
+
 
 def finite(col: str) -> F.Column:
     return ~F.isnan(col) & (F.abs(F.col(col)) != F.lit(float("inf")))
@@ -47,6 +52,32 @@ def distinct_devices(readings: DataFrame, cell_degrees: float = CELL_DEGREES, se
     return per_device.groupBy(*cell).agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("devices"))
 
 
+def device_sketches(readings: DataFrame, cell_degrees: float = CELL_DEGREES, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """(sensor, cell_lat, cell_lon, ctime, readings, devices): a window's readings, and a mergeable sketch of who sent them."""
+    return (readings.groupBy("sensor", degree_cell(F.col("latitude"), cell_degrees).alias("cell_lat"),
+                             degree_cell(F.col("longitude"), cell_degrees).alias("cell_lon"), window_end(F.col("ctime"), seconds).alias("ctime"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.hll_sketch_agg("device_id", SKETCH_BITS).alias("devices")))
+
+
+def active_devices(sketches: DataFrame, periods: Sequence[int] = (5, 15, 30), seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Readings and devices of each cell in the last so many minutes, at every window end that any cell has.
+
+    All comes from what ``device_sketches`` stored. A device counts once in a period,
+    however many windows it was heard in.
+    """
+    ends = sketches.select("ctime").distinct()
+    step = F.expr(f"interval {seconds} seconds")
+    counted = None
+    for minutes in periods:
+        # a window counts at its own end and at the ends that follow within the period
+        until = F.col("ctime") + F.expr(f"interval {minutes * 60 - seconds} seconds")
+        part = sketches.select("*", F.lit(minutes).alias("minutes"), F.explode(F.sequence("ctime", until, step)).alias("at"))
+        counted = part if counted is None else counted.unionByName(part)
+    return (counted.drop("ctime").join(ends.withColumnRenamed("ctime", "at"), "at", "left_semi")
+            .groupBy("sensor", F.col("at").alias("ctime"), "minutes", "cell_lat", "cell_lon")
+            .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices")))
+
+
 def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Devices sending at least ``share`` of all valid readings, with their counts and shares.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.geo import degree_cell
 from sensorgrid.functions.timeparse import window_end
+from sensorgrid.operators.calibration import Calibration
 from sensorgrid.operators.sketches import finite
-from sensorgrid.operators.spatial import located
+from sensorgrid.operators.spatial import SENSOR_COLUMNS, home_windows, is_faulty, located
 from sensorgrid.schemas import CELL_DEGREES, RADIATION, WINDOW_SECONDS
 
 # Values that differ by less than this share count as equal.
@@ -55,6 +56,24 @@ def health_flags(values: DataFrame, pairs: DataFrame, run: int = 10, neighbours:
             .select("sensor", "device_id", "ctime", "value", "stuck", F.coalesce("spike", F.lit(False)).alias("spike")))
 
 
+def trusted_coverage(flags: DataFrame, homes: DataFrame, calibration: Calibration, air_units: DataFrame) -> DataFrame:
+    """Every home in every window, with calibrated values and whether they are faulty, for ``spatial.spatial_fill``.
+
+    ``flags`` is what ``health_flags`` returns. Values that stand still or lie far above
+    the homes around them are faulty, as are those below 0 after calibration. Air of
+    a unit without its own calibration is missing.
+    """
+    units = air_units.select("device_id", "slope", "intercept")
+    value = F.when(F.col("sensor") == RADIATION, calibration.apply(RADIATION, F.col("value"))).otherwise(F.col("slope") * F.col("value") + F.col("intercept"))
+    judged = flags.join(units, "device_id", "left").select("device_id", "ctime", "sensor", value.alias("value"), (F.col("stuck") | F.col("spike")).alias("off"))
+    columns = [F.max(F.when(F.col("sensor") == sensor, F.col(part))).alias(name) for sensor, column in SENSOR_COLUMNS.items()
+               for part, name in (("value", column), ("off", f"_{column}_off"))]
+    wide = judged.groupBy("device_id", "ctime").agg(*columns)
+    grid = home_windows(homes.select("device_id", "latitude", "longitude"), flags.select("ctime").distinct()).join(wide, ["device_id", "ctime"], "left")
+    return grid.select("device_id", "latitude", "longitude", "ctime", *SENSOR_COLUMNS.values(),
+                       *[(F.coalesce(f"_{column}_off", F.lit(False)) | is_faulty(F.col(column), 0.0, None)).alias(f"{column}_faulty") for column in SENSOR_COLUMNS.values()])
+
+
 def radiation_episodes(values: DataFrame, homes: DataFrame, factor: float = 2.0, least_homes: int = 3,
                        seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Unbroken runs of windows in which most homes of a map cell read at least ``factor`` times their usual value.

@@ -10,7 +10,8 @@ from sensorgrid.operators import results_table as RT
 from sensorgrid.operators import sketches as SK
 from sensorgrid.plans.results import inner_results
 from sensorgrid.schemas import RESULT_COLUMNS
-from sensorgrid.session import shared_dir
+from sensorgrid.session import scratch_path, shared_dir
+from sensorgrid.sinks.results_files import land_by_window
 from sensorgrid.sinks.tables import read_table, replace_table
 from sensorgrid.sources.tables import TableSet
 
@@ -50,6 +51,15 @@ def approx_distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.distinct_devices(R.valid_readings(TableSet(spark, tables_dir).messages(), keep=()))
 
 
+def active_devices_by_period(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Readings and devices of each cell over the last 5, 15 and 30 minutes, at every minute.
+
+    One summary per sensor, cell and window is stored; all periods are answered from those.
+    """
+    summaries = SK.device_sketches(R.valid_readings(TableSet(spark, tables_dir).messages(), keep=()))
+    return SK.active_devices(land_by_window(summaries, output or scratch_path(spark, "device_sketches"), "ctime"))
+
+
 def heavy_hitter_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices sending at least one percent of all valid readings."""
     return SK.heavy_hitters(R.valid_readings(TableSet(spark, tables_dir).messages(), keep=()))

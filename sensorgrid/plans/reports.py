@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorgrid.operators import readings as R
 from sensorgrid.operators import reports as Rep
 from sensorgrid.operators.means import calibrate_means, device_window_means
+from sensorgrid.operators.registrations import readings_by_registration as credited
 from sensorgrid.plans.results import inner_results, load_calibration
 from sensorgrid.sources.tables import TableSet
 
@@ -42,6 +43,12 @@ def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rep.unregistered_devices(R.valid_readings(tables.messages()), tables.homes())
 
 
+def readings_by_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's readings by the home it was registered to at the time, and those from before its first registration."""
+    tables = TableSet(spark, tables_dir)
+    return credited(R.valid_readings(tables.messages(), keep=()), tables.registrations(), load_calibration(tables))
+
+
 def moving_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices reporting several positions and how far apart those positions are."""
     return Rep.moving_devices(R.valid_readings(TableSet(spark, tables_dir).messages()))

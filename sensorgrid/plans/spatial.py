@@ -106,6 +106,15 @@ def device_health_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return UH.health_flags(unit_values(tables), home_pairs(tables))
 
 
+def trusted_map_results(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The map's table: both sensors of every home and window in meaningful units, faulty and missing values filled from homes nearby."""
+    tables = TableSet(spark, tables_dir)
+    pairs = home_pairs(tables).checkpoint()
+    flags = UH.health_flags(unit_values(tables), pairs).checkpoint()
+    trusted = UH.trusted_coverage(flags, tables.homes(), load_calibration(tables), tables.air_calibration())
+    return land_by_window(SP.spatial_fill(trusted, pairs).select(*FILL_COLUMNS), output or scratch_path(spark, "trusted_map"), "ctime")
+
+
 def radiation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places and times where the radiation of most homes rose at once: an event, not a faulty unit."""
     tables = TableSet(spark, tables_dir)
@@ -123,6 +132,11 @@ def heatmap_cells(spark: SparkSession, tables_dir: str, output: str | None = Non
     return land_by_window(H.heatmap_cells(calibrated(tables)).select(*HEATMAP_COLUMNS), out, "ctime")
 
 
+def map_tiles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Heatmap statistics for every zoom level of the web map; written by window and read back."""
+    return land_by_window(H.map_tiles(calibrated(TableSet(spark, tables_dir))), output or scratch_path(spark, "map_tiles"), "ctime")
+
+
 def heatmap_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heatmap statistics per window and cell, per cell, per window and overall."""
     return H.heatmap_rollup(calibrated(TableSet(spark, tables_dir))).select(*HEATMAP_COLUMNS)

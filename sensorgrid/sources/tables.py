@@ -55,5 +55,9 @@ class TableSet:
         """Uncalibrated window means from before the message log."""
         return self.read("window_history", ("device_id", "sensor", "window_end", "mean"))
 
+    def registrations(self) -> DataFrame:
+        """Which home each unit was registered to, and from when."""
+        return self.read("registrations", ("registration_id", "device_id", "registered_at", "latitude", "longitude"))
+
     def stored_results(self) -> DataFrame:
         return self.read("stored_results", RESULT_TABLE_COLUMNS)

@@ -51,7 +51,7 @@ def nearest(asking: DataFrame, homes: DataFrame, k: int, most_km: float = math.i
         still_open = still_open.join(done, place, "left_anti").checkpoint()
         if still_open.isEmpty():
             break
-        cell_km *= 2
+        cell_km *= 2 if cell_km < 16 else 4
     while len(settled) > 1:
         settled.append(settled.pop(0).unionByName(settled.pop(0)))
     mine = own.join(settled[0], place).where((F.col("device_id") != F.col("neighbor_id")) & (F.col("distance_km") <= most_km))

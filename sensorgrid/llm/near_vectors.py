@@ -2,11 +2,12 @@
 
 Each half of a vector has a codebook of its own; a pair of codewords is a cell of
 the index (Babenko and Lempitsky, 2012). A vector lies in one cell, and is
-compared with those of the nearest cells: pairs of codewords in the order of how
-far the vector is from their borders. The search goes as far as most vectors at
-the wanted cosine need, which is measured on made neighbours at exactly that
-cosine, so nearer ones are found more surely. Links are decided in double
-precision, by matrix products over blocks of cells.
+compared with those of the nearest cells. A multi-sequence traversal finds these:
+it merges the two lists of codewords, each sorted by how far the vector is from
+their borders, into cells in ascending order. It goes as far as nearly all links
+need, measured on the links within a sample and on made neighbours at exactly the
+wanted cosine. Links are decided in double precision, by matrix products over
+blocks of cells.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from sensorgrid.llm.components import connected_components, spanning_edges
 from sensorgrid.session import shared_dir, ship_package
 
-CODEWORDS = 16
+CELL_VECTORS = 200
+"""The codebooks grow with the table, so that an average cell has about so many vectors."""
+FEWEST_CODEWORDS, MOST_CODEWORDS = 16, 256
 SAMPLE = 5_000
 """Vectors on which codebooks are fitted."""
 RECALL = 0.999
@@ -33,9 +36,9 @@ def _distances(half: np.ndarray, book: np.ndarray) -> np.ndarray:
     return (half**2).sum(axis=1)[:, None] + (book**2).sum(axis=1) - 2 * half @ book.T
 
 
-def _codebook(half: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _codebook(half: np.ndarray, words: int, rng: np.random.Generator) -> np.ndarray:
     """Centres by k-means."""
-    book = half[rng.permutation(len(half))[:CODEWORDS]]
+    book = half[rng.permutation(len(half))[:words]]
     for _ in range(12):
         near = _distances(half, book).argmin(axis=1)
         book = np.stack([half[near == k].mean(axis=0) if (near == k).any() else book[k] for k in range(len(book))])
@@ -47,8 +50,8 @@ class MultiIndex:
     books: tuple[np.ndarray, np.ndarray]
     reach: float = 0.0
 
-    def place(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own cell, and its squared distance from the borders of every cell."""
+    def place(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's own cell, and its squared distance from the borders of each half's codewords."""
         cut, cells, costs = unit.shape[1] // 2, [], []
         for half, book in zip((unit[:, :cut], unit[:, cut:]), self.books):
             far = _distances(half, book)
@@ -56,18 +59,49 @@ class MultiIndex:
             apart = np.sqrt(np.maximum(_distances(book, book), 1e-12))[near]
             cells.append(near)
             costs.append((np.maximum(far - far.min(axis=1)[:, None], 0) / (2 * apart)) ** 2)
-        return cells[0] * len(self.books[1]) + cells[1], (costs[0][:, :, None] + costs[1][:, None, :]).reshape(len(unit), -1)
+        return cells[0] * len(self.books[1]) + cells[1], *costs
+
+    def cost(self, first: np.ndarray, second: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each row of both halves' distances, how far each of the given cells is."""
+        return first[:, cells // len(self.books[1])] + second[:, cells % len(self.books[1])]
+
+    def traverse(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and the next nearest cell of each, step by step, until a row's next cell is out of reach.
+
+        For each codeword of the first list, ``ahead`` is the place in the second
+        list up to which their cells have been visited.
+        """
+        by_first, by_second = np.argsort(first, axis=1), np.argsort(second, axis=1)
+        first = np.take_along_axis(first, by_first, axis=1)
+        second = np.pad(np.take_along_axis(second, by_second, axis=1), ((0, 0), (0, 1)), constant_values=np.inf)
+        rows, ahead = np.arange(len(first)), np.zeros(first.shape, dtype=np.int64)
+        while len(rows):
+            costs = first[rows] + np.take_along_axis(second[rows], ahead[rows], axis=1)
+            next_one = costs.argmin(axis=1)
+            near = costs[np.arange(len(rows)), next_one] <= self.reach
+            rows, next_one = rows[near], next_one[near]
+            yield rows, by_first[rows, next_one] * len(self.books[1]) + by_second[rows, ahead[rows, next_one]]
+            ahead[rows, next_one] += 1
 
     @staticmethod
-    def fit(unit: np.ndarray, cosine: float) -> "MultiIndex":
+    def fit(unit: np.ndarray, cosine: float, words: int = FEWEST_CODEWORDS) -> "MultiIndex":
         rng = np.random.default_rng(0)
         cut = unit.shape[1] // 2
-        index = MultiIndex((_codebook(unit[:, :cut], rng), _codebook(unit[:, cut:], rng)))
+        index = MultiIndex((_codebook(unit[:, :cut], words, rng), _codebook(unit[:, cut:], words, rng)))
         side = rng.standard_normal(unit.shape)
         side -= (side * unit).sum(axis=1)[:, None] * unit
         side /= np.maximum(np.linalg.norm(side, axis=1), 1e-12)[:, None]
-        cells, _ = index.place(cosine * unit + np.sqrt(1 - cosine**2) * side)
-        index.reach = float(np.quantile(index.place(unit)[1][np.arange(len(unit)), cells], RECALL)) + 1e-9
+        home, *costs = index.place(unit)
+        rows = np.arange(len(unit))
+        made, *_ = index.place(cosine * unit + np.sqrt(1 - cosine**2) * side)
+        parts = (made // len(index.books[1]), made % len(index.books[1]))
+        reach = np.quantile(costs[0][rows, parts[0]] + costs[1][rows, parts[1]], RECALL)
+        own = [np.zeros(0)]
+        for at in range(0, len(unit), 500):
+            block = slice(at, at + 500)
+            linked = unit[block] @ unit.T >= cosine
+            own.append(index.cost(costs[0][block], costs[1][block], home)[linked])
+        index.reach = float(max(reach, np.quantile(np.concatenate(own), RECALL))) + 1e-9
         return index
 
 
@@ -84,8 +118,8 @@ def _visits(index: MultiIndex):
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
-                home, cost = index.place(_matrix(part["vector"]))
-                row, cell = np.nonzero(cost <= index.reach)
+                home, *costs = index.place(_matrix(part["vector"]))
+                row, cell = (np.concatenate(x) for x in zip(*index.traverse(*costs)))
                 yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(cell == home[row]), part["id"].take(pa.array(row)), part["n"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(home[row])],
                                                  names=["cell", "own", "id", "n", "vector", "home"])
     return run
@@ -101,7 +135,7 @@ def _compare(index: MultiIndex, cosine: float):
         linked = unit[comes] @ unit[lives].T >= cosine
         linked &= ids[comes][:, None] != ids[lives][None, :]
         # most hosts visit their visitor's cell as well and find the link there; it counts here for those that do not
-        unseen = linked & (index.place(unit[lives])[1][:, home[comes]].T > index.reach)
+        unseen = linked & (index.cost(*index.place(unit[lives])[1:], home[comes]).T > index.reach)
         links = np.zeros(len(ids), dtype=np.int64)
         links[comes] = linked @ n[lives]
         links[lives] = n[comes] @ unseen
@@ -117,15 +151,33 @@ def _compare(index: MultiIndex, cosine: float):
     return run
 
 
+def _links(distinct: DataFrame, count: int, cosine: float) -> DataFrame:
+    """What ``_compare`` returns for all vectors (id, n, vector) of one length."""
+    sample = distinct.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
+    words = int(np.clip(np.sqrt(count / CELL_VECTORS), FEWEST_CODEWORDS, MOST_CODEWORDS))
+    index = MultiIndex.fit(_matrix(sample), cosine, words)
+    kind = dict(distinct.dtypes)["vector"]
+    visits = distinct.select("id", "n", "vector").mapInArrow(_visits(index), f"cell long, own boolean, id long, n long, vector {kind}, home long").checkpoint()
+    # a row for each cell of the index, whose number is bounded by the codebooks
+    blocks = visits.groupBy("cell").agg(F.ceil(F.sum(F.col("own").cast("int")) / BLOCK).cast("int").alias("lived"), F.ceil(F.count("*") / BLOCK).cast("int").alias("visited")).where("lived > 0")
+    visits = visits.join(F.broadcast(blocks), "cell")
+    spread = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    hashed = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    guests = visits.select("cell", "id", "n", "vector", "home", F.lit(False).alias("lives"), hashed("visited").alias("guest"), spread("lived").alias("host"))
+    hosts = visits.where("own").select("cell", "id", "n", "vector", "home", F.lit(True).alias("lives"), spread("visited").alias("guest"), hashed("lived").alias("host"))
+    return guests.unionByName(hosts).groupBy("cell", "guest", "host").applyInArrow(_compare(index, cosine), "a long, b long, links long").checkpoint()
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding; other columns are ignored).
 
     Two vectors are linked if their cosine is at least ``cosine``. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest
     vec_id that links reach, and ``kept`` marks the row that has it. Vectors that
-    are null, empty, zero, or hold a null or non-finite component have no links;
-    so have those whose length differs from most. Equal vectors are compared once.
-    A row without a vec_id has no links and is kept.
+    are null, empty, zero, or hold a null or non-finite component have no links.
+    Each length that occurs has an index of its own: vectors of different lengths
+    are never linked. Equal vectors are compared once. A row without a vec_id has no
+    links and is kept.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -134,24 +186,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     finite = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(number, lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(F.coalesce(finite, F.lit(False)) & F.col("vec_id").isNotNull(), number).alias("vector"))
     rows = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector"), F.hash("vector"), F.xxhash64(F.lit(1), "vector"))))
-    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = lengths["size"] if lengths else 0
-    distinct = (rows.where(F.size("vector") == size).groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector")).checkpoint())
-    sample = distinct.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
-    if not len(sample):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = MultiIndex.fit(_matrix(sample), cosine)
-
-    kind = dict(distinct.dtypes)["vector"]
-    visits = distinct.select("id", "n", "vector").mapInArrow(_visits(index), f"cell long, own boolean, id long, n long, vector {kind}, home long").checkpoint()
-    # a row for each cell of the index, whose number is fixed by the codebooks
-    blocks = visits.groupBy("cell").agg(F.ceil(F.sum(F.col("own").cast("int")) / BLOCK).cast("int").alias("lived"), F.ceil(F.count("*") / BLOCK).cast("int").alias("visited")).where("lived > 0")
-    visits = visits.join(F.broadcast(blocks), "cell")
-    spread = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    hashed = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-    guests = visits.select("cell", "id", "n", "vector", "home", F.lit(False).alias("lives"), hashed("visited").alias("guest"), spread("lived").alias("host"))
-    hosts = visits.where("own").select("cell", "id", "n", "vector", "home", F.lit(True).alias("lives"), spread("visited").alias("guest"), hashed("lived").alias("host"))
-    found = guests.unionByName(hosts).groupBy("cell", "guest", "host").applyInArrow(_compare(index, cosine), "a long, b long, links long").checkpoint()
+    distinct = (rows.where("vector is not null").groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector")).checkpoint())
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = spark.createDataFrame([], "a long, b long, links long")
+    for size, count in lengths:
+        found = found.unionByName(_links(distinct.where(F.size("vector") == size), count, cosine))
     links = found.where("links is not null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")
     judged = (distinct.select("key", "id", "n").join(links, "id", "left").join(groups, "id", "left")

@@ -133,13 +133,18 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((60, 16))
-    rows = np.concatenate([base, base[:30] + 0.05 * rng.standard_normal((30, 16)), base[:10]])
-    odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
-    table = spark.createDataFrame([(k, v) for k, v in enumerate([*rows.tolist(), *odd])], "vec_id long, embedding array<double>")
-    got = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
-    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
-    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
-    assert [got[k] for k in range(len(rows))] == want.tolist() and [got[len(rows) + k] for k in range(5)] == [0] * 5
+    rows = np.concatenate([base, base[:30] + 0.05 * rng.standard_normal((30, 16)), base[:10]]).tolist()
+    short = [[1.0, 2.0, 3.0], [2.0, 4.0, 6.1], [3.0, 2.0, 1.0]]
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
+    table = spark.createDataFrame([(k, v, "clash") for k, v in enumerate([*rows, *short, *odd])], "vec_id long, embedding array<double>, key string")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows + short]
+    linked = np.array([[len(a) == len(b) and a @ b >= 0.95 for b in unit] for a in unit])
+    root = np.arange(len(unit))
+    for _ in root:
+        root = np.array([root[row].min() for row in linked])
+    want = {k: (linked[k].sum() - 1, root[k], root[k] == k) for k in range(len(unit))}
+    assert got == want | {len(unit) + k: (0, len(unit) + k, True) for k in range(len(odd))}
 
 
 def test_personal_data_spans(spark):

@@ -61,9 +61,9 @@ class MultiIndex:
             costs.append((np.maximum(far - far.min(axis=1)[:, None], 0) / (2 * apart)) ** 2)
         return cells[0] * len(self.books[1]) + cells[1], *costs
 
-    def cost(self, first: np.ndarray, second: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """For each row of both halves' distances, how far each of the given cells is."""
-        return first[:, cells // len(self.books[1])] + second[:, cells % len(self.books[1])]
+    def cost(self, first: np.ndarray, second: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How far each cell is from the row beside it, by both halves' distances."""
+        return first[rows, cells // len(self.books[1])] + second[rows, cells % len(self.books[1])]
 
     def traverse(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and the next nearest cell of each, step by step, until a row's next cell is out of reach.
@@ -94,13 +94,11 @@ class MultiIndex:
         home, *costs = index.place(unit)
         rows = np.arange(len(unit))
         made, *_ = index.place(cosine * unit + np.sqrt(1 - cosine**2) * side)
-        parts = (made // len(index.books[1]), made % len(index.books[1]))
-        reach = np.quantile(costs[0][rows, parts[0]] + costs[1][rows, parts[1]], RECALL)
+        reach = np.quantile(index.cost(*costs, rows, made), RECALL)
         own = [np.zeros(0)]
         for at in range(0, len(unit), 500):
-            block = slice(at, at + 500)
-            linked = unit[block] @ unit.T >= cosine
-            own.append(index.cost(costs[0][block], costs[1][block], home)[linked])
+            one, other = np.nonzero(unit[at : at + 500] @ unit.T >= cosine)
+            own.append(index.cost(*costs, one + at, home[other]))
         index.reach = float(max(reach, np.quantile(np.concatenate(own), RECALL))) + 1e-9
         return index
 
@@ -120,6 +118,9 @@ def _visits(index: MultiIndex):
                 part = batch.slice(at, 2_000)
                 home, *costs = index.place(_matrix(part["vector"]))
                 row, cell = (np.concatenate(x) for x in zip(*index.traverse(*costs)))
+                # copies of one vector side by side take little room in a shuffle
+                order = np.argsort(row, kind="stable")
+                row, cell = row[order], cell[order]
                 yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(cell == home[row]), part["id"].take(pa.array(row)), part["n"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(home[row])],
                                                  names=["cell", "own", "id", "n", "vector", "home"])
     return run
@@ -135,10 +136,11 @@ def _compare(index: MultiIndex, cosine: float):
         linked = unit[comes] @ unit[lives].T >= cosine
         linked &= ids[comes][:, None] != ids[lives][None, :]
         # most hosts visit their visitor's cell as well and find the link there; it counts here for those that do not
-        unseen = linked & (index.cost(*index.place(unit[lives])[1:], home[comes]).T > index.reach)
+        guest, host = np.nonzero(linked)
+        unseen = index.cost(*index.place(unit[lives])[1:], host, home[comes][guest]) > index.reach
         links = np.zeros(len(ids), dtype=np.int64)
         links[comes] = linked @ n[lives]
-        links[lives] = n[comes] @ unseen
+        links[lives] = np.bincount(host[unseen], n[comes][guest[unseen]], lives.sum())
         some = np.flatnonzero(links)
         whole = np.zeros((len(ids), len(ids)), dtype=bool)
         whole[np.ix_(np.flatnonzero(comes), np.flatnonzero(lives))] = linked

@@ -4,20 +4,26 @@ Every source gets its weight's share of the total, but no more than a fixed
 number of passes over its own words; what it cannot take is shared out among the
 others by weight until none is above its cap. A source is then repeated whole as
 often as its target allows, and a seeded choice of its documents fills the rest.
+
+Only ids, sources and sizes are shuffled. What is decided about a source fits in
+one small row, so documents and their texts stay where they are.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.session import shared_dir
 
-BINS = 4096
-EDGE = 200
-"""Documents of each source, at least, among which the last ones are chosen by size."""
+PLACES = 1 << 60
+FAN = 32
+GROUP = 8192
+"""Documents of one source, at most, that one task puts in order."""
+MISSES = 200
+"""Documents too long for the room left, after which a source counts as full."""
+BROADCAST_BYTES = 64 << 20
 
 
 def word_count(text: str):
@@ -42,48 +48,81 @@ def water_level(sources: DataFrame, total: float) -> float:
         level = new
 
 
+def _beside(sources: DataFrame) -> DataFrame:
+    """``sources`` marked for broadcast if they are small; if not, Spark joins them by key."""
+    used = sources.agg(F.sum(F.octet_length("key") + 8 * MISSES + 64)).first()[0] or 0
+    return F.broadcast(sources) if used <= BROADCAST_BYTES else sources
+
+
+def _edges(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with the stretch of places, ``start`` and ``width``, in which each one's rest is used up.
+
+    ``before`` is the size of all documents ahead of it. Stretches are divided
+    until each holds few enough documents for one task.
+    """
+    edges = sources.where("rest > 0").select("key", "rest", "n", F.lit(0).cast("long").alias("start"), F.lit(PLACES).alias("width"), F.lit(0).cast("long").alias("before"))
+    done = edges.where(F.col("n") <= GROUP)
+    wide = edges.where(F.col("n") > GROUP).checkpoint()
+    while not wide.isEmpty():
+        part = F.expr(f"(place - start) div (width div {FAN})")
+        up_to = Window.partitionBy("key").orderBy("part")
+        parts = (sizes.join(_beside(wide.drop("n")), "key").where("place >= start and place < start + width")
+                 .groupBy("key", "rest", "start", "width", "before", part.alias("part")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+                 .withColumn("upto", F.col("before") + F.sum("size").over(up_to)))
+        # the first part that exceeds the rest or, where rounding leaves none, the last one
+        found = F.struct("part", "rest", "start", "width", "size", "n", "upto")
+        chosen = parts.groupBy("key").agg(F.coalesce(F.min(F.when(F.col("upto") > F.col("rest"), found)), F.max(found)).alias("at"))
+        width = F.expr(f"at.width div {FAN}")
+        narrower = chosen.select("key", "at.rest", "at.n", (F.col("at.start") + F.col("at.part") * width).alias("start"), width.alias("width"), (F.col("at.upto") - F.col("at.size")).alias("before")).checkpoint()
+        done = done.unionByName(narrower.where(F.col("n") <= GROUP))
+        wide = narrower.where(F.col("n") > GROUP)
+    return done
+
+
+def _fill(frame: pd.DataFrame) -> pd.DataFrame:
+    """Up to which place a source's documents are taken once more, and which of them are passed over as too long."""
+    frame = frame.sort_values("place")
+    room = float(frame["rest"].iloc[0] - frame["before"].iloc[0])
+    end, missed = int(frame["start"].iloc[0]), []
+    for place, size in zip(frame["place"].tolist(), frame["size"].tolist()):
+        if size <= room:
+            room, end = room - size, place + 1
+        else:
+            missed.append(place)
+        if room <= 0 or len(missed) == MISSES:
+            break
+    return pd.DataFrame({"key": frame["key"].iloc[:1], "end": end, "missed": [[place for place in missed if place < end]]})
+
+
 def mix(docs: DataFrame, weights: DataFrame, most_epochs: int = 3, seed: int = 7) -> DataFrame:
-    """``docs`` (with source and size) plus source_size, target and times: how often each document is taken.
+    """``docs`` (with doc_id, source and size) plus source_size, target and times: how often each document is taken.
 
     ``weights`` has one row for each source (null is one too) with a positive
-    ``weight``. The targets share the total size. Taken sizes add up to a source's
-    target but for less than its smallest document near the edge of the choice.
-    Every row comes back, also with ``times`` 0. The choice depends on doc_id,
-    source and size only, so reruns agree. Documents of size 0 are taken like others.
+    ``weight``. The targets share the total size. A source's taken sizes stay below
+    its target by less than the documents that were tried last and did not fit.
+    Every row comes back, also with ``times`` 0, and none is taken more than
+    ``most_epochs`` times. The choice depends on doc_id, source and size only, so
+    reruns agree. Rows of a source that share a doc_id, or have none, are taken
+    equally often. A source without any words is taken once. Other columns stay,
+    but for any named source_size, target or times, which are replaced. An empty
+    table gives an empty one.
     """
     shared_dir(docs.sparkSession)
     key = F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit("")))
-    names = docs.columns
-    docs = docs.withColumn("_key", key).withColumn("_bin", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(BINS)).cast("int"))
-    bins = docs.groupBy("_key", "_bin").agg(F.sum("size").alias("size"), F.count("*").alias("n")).checkpoint()
-    sources = (bins.groupBy("_key").agg(F.sum("size").cast("long").alias("source_size"))
-               .join(weights.select(key.alias("_key"), "weight"), "_key").withColumn("cap", most_epochs * F.col("source_size").cast("double")).checkpoint())
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 4)
+    sizes = docs.select(key.alias("key"), place.alias("place"), "size").groupBy("key", "place").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size")).checkpoint()
+    sources = (sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+               .join(weights.select(key.alias("key"), "weight"), "key").withColumn("cap", most_epochs * F.col("source_size").cast("double")).checkpoint())
     total = float(sources.agg(F.sum("source_size")).first()[0] or 0)
-    target = F.least("cap", water_level(sources, total) * F.col("weight"))
-    sources = (sources.withColumn("target", target)
-               .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0).cast("int"))
-               .withColumn("_rest", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size"))).drop("cap", "weight"))
-    # bins fill up in order; in the one where the rest is reached, and enough before it, documents are chosen by size
-    up_to = Window.partitionBy("_key").orderBy("_bin")
-    filled = (bins.withColumn("_sum", F.sum("size").over(up_to)).withColumn("_n", F.sum("n").over(up_to)).join(sources.select("_key", "_rest"), "_key"))
-    last = filled.groupBy("_key").agg(F.coalesce(F.min(F.when(F.col("_sum") > F.col("_rest"), F.struct("_bin", "_n"))), F.max(F.struct("_bin", "_n"))).alias("last"))
-    edge = (filled.join(last, "_key").groupBy("_key")
-            .agg(F.min(F.when(F.col("_n") > F.col("last._n") - EDGE, F.col("_bin"))).alias("_from"), F.first("last._bin").alias("_to"),
-                 F.sum(F.when(F.col("_n") <= F.col("last._n") - EDGE, F.col("size")).otherwise(0)).alias("_before")))
-    placed = docs.join(sources.join(edge, "_key"), "_key")
-    clear = placed.where("_bin < _from or _bin > _to").withColumn("times", F.col("_whole") + (F.col("_bin") < F.col("_from")).cast("int"))
-    out = [*names, "source_size", "target", "times"]
-
-    def choose(frame: pd.DataFrame) -> pd.DataFrame:
-        """Largest first, each document that still fits."""
-        frame = frame.sort_values(["size", "doc_id"], ascending=[False, True])
-        room = float(frame["_rest"].iloc[0] - frame["_before"].iloc[0])
-        extra = np.zeros(len(frame), dtype=int)
-        for k, size in enumerate(frame["size"].tolist()):
-            if size <= room:
-                extra[k], room = 1, room - size
-        return frame.assign(times=(frame["_whole"] + extra).astype("int32"))[out]
-
-    kinds = dict(docs.dtypes) | {"source_size": "long", "target": "double", "times": "int"}
-    chosen = placed.where("_bin between _from and _to").groupBy("_key").applyInPandas(choose, ", ".join(f"`{c}` {kinds[c]}" for c in out))
-    return clear.select(*out).unionByName(chosen)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(1).cast("int")
+    sources = (sources.withColumn("target", F.least("cap", water_level(sources, total) * F.col("weight"))).withColumn("whole", whole)
+               .withColumn("rest", F.when(F.col("whole") < most_epochs, F.col("target") - F.col("whole") * F.col("source_size")).otherwise(0.0)))
+    edges = _edges(sizes, sources)
+    filled = (sizes.join(_beside(edges), "key").where("place >= start and place < start + width")
+              .groupBy("key").applyInPandas(_fill, "key string, end long, missed array<long>"))
+    decided = sources.join(filled, "key", "left").select("key", "source_size", "target", "whole", "end", "missed").checkpoint()
+
+    once_more = F.coalesce((F.col("place") < F.col("end")) & ~F.array_contains("missed", F.col("place")), F.lit(False))
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "times")]
+    return (docs.select(F.struct(*kept).alias("row"), key.alias("key"), place.alias("place")).join(_beside(decided), "key")
+            .select("row.*", "source_size", "target", (F.col("whole") + once_more.cast("int")).alias("times")))

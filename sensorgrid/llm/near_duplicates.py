@@ -184,6 +184,15 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _texts_of_one_id(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links from a doc_id that has several shingle sets to the documents that stand for these sets."""
+    held = sketches.where("doc_id is not null and n_shingles > 0").select("doc_id", F.struct("set_a", "set_b").alias("held"))
+    several = held.groupBy("doc_id").agg(F.min("held").alias("least"), F.max("held").alias("most")).where("least != most").select("doc_id")
+    return (held.join(several, "doc_id").select("doc_id", "held.*").distinct()
+            .join(firsts.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"])
+            .where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -191,7 +200,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     share at least ``percent`` hundredths of their union; ``component_id`` is the
     smallest doc_id that links reach, and ``kept`` marks the document that has it.
     A text with fewer words is one shingle. Empty and null texts have no
-    shingles and no links. Rows with the same doc_id are one node of the graph.
+    shingles and no links. Rows with the same doc_id are one node of the graph,
+    which has the links of all their texts.
     A row without a doc_id has no links, no component_id, and is kept.
     """
     shared_dir(docs.sparkSession)
@@ -221,10 +231,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = _block_pairs(members, blocks, "component")
-    # rows that repeat a doc_id: only the one whose text has the set that stands for it
-    links = (texts.join(members, "doc_id").dropDuplicates(["doc_id", "i", "j"])
-             .groupBy("component", "i", "j").applyInArrow(_confirm(width, percent), "a long, b long"))
-    groups = connected_components(links)
+    # rows that repeat a doc_id count once for each text
+    links = (texts.withColumn("hash", F.xxhash64("text")).join(members, "doc_id").dropDuplicates(["doc_id", "i", "j", "hash"]).drop("hash")
+             .groupBy("component", "i", "j").applyInArrow(_confirm(width, percent), "a long, b long").where("a != b"))
+    groups = connected_components(links.unionByName(_texts_of_one_id(sketches, firsts)))
 
     found = (firsts.select("set_a", "set_b", F.col("doc_id").alias("first"))
              .join(groups.withColumnRenamed("node", "first"), "first", "left")

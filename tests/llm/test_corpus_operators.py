@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sensorgrid.llm import language_id, personal_data, toxicity
+from sensorgrid.llm import language_id, mixing, personal_data, toxicity
 from sensorgrid.llm.fingerprints import as_text, containment, from_text, likeness, merge, sketches
 from sensorgrid.llm.mixing import mix
 from sensorgrid.llm.near_duplicates import near_duplicates
@@ -81,6 +81,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_keep_the_links_of_all_texts_of_one_id(spark):
+    one, two, three, four = (" ".join(words(k, 60)) for k in range(4))
+    rows = [(1, one), (1, two), (2, one + " more"), (3, two + " more"), (4, three), (5, four), (6, three), (6, four), (6, four), (7, "alone")]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 7}
+
+
 def test_near_duplicates_meet_in_buckets_headed_by_excerpts(spark):
     passage, rng = [f"p{k}" for k in range(60)], np.random.default_rng(0)
     excerpts = [" ".join(rng.permutation(passage)[:18]) for _ in range(5000)]
@@ -98,6 +105,13 @@ def test_fingerprints_merge_and_estimate_containment():
     assert (from_text(as_text(part)) == part).all()
 
 
+def test_fingerprints_of_short_texts_are_alike():
+    texts = [" ".join(words(k, 15)) for k in range(300)]
+    found = sketches(pa.array(texts + [text[: text.rindex(" ")] + " other" for text in texts]))
+    near = [likeness(a, b) for a, b in zip(found[:300], found[300:])]
+    assert np.mean(near) == pytest.approx(10 / 12, abs=0.03) and np.mean(np.array(near) == 0) < 0.01
+
+
 def test_longest_url_rule_wins(spark):
     rules = {"com/": "allow", "bad.com/x/": "block", "ok.bad.com/x/": "allow"}
     urls = ["http://Bad.com/x/1", "http://a.bad.com/x/?q", "http://ok.bad.com/x/y#z", "http://notbad.com/x/", "http://bad.com", "bad.com/x/", None, "http://b.org/x/"]
@@ -117,6 +131,23 @@ def test_mix_hits_capped_targets(spark):
     assert abs(taken["big"] - (total - 3 * sizes["small"]) / 2) < 17 and abs(taken.sum() - total) < 34
 
 
+def test_mix_narrows_large_sources_and_keeps_to_the_cap(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP", 40)
+    sizes = np.random.default_rng(3).integers(0, 50, 4000).tolist()
+    rows = [(k, "big" if k % 8 else "small", size, "kept", "gone") for k, size in enumerate(sizes)]
+    rows += [(4001, "wordless", 0, "kept", "gone"), (None, "big", 5, "kept", "gone"), (None, "big", 5, "kept", "gone"), (7, "big", sizes[7], "kept", "gone")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, key string, target string")
+    weights = spark.createDataFrame([("big", 3.0), ("small", 7.0), ("wordless", 1.0)], "source string, weight double")
+    got = mix(docs, weights).toPandas()
+    assert len(got) == len(rows) and set(got["key"]) == {"kept"}
+    small, big = (got[got.source == s] for s in ("small", "big"))
+    assert (small.times == 3).all() and 0 < (big.times == 1).mean() < 1
+    assert 0 <= big.target.iloc[0] - (big.times * big["size"]).sum() < 50
+    assert got[got.source == "wordless"].times.tolist() == [1]
+    assert got[got.doc_id.isna()].times.nunique() == 1 and got[got.doc_id == 7].times.nunique() == 1
+    assert mix(docs.limit(0), weights).count() == 0
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     # Two made-up languages, and one made-up insult.
     text = lambda k: " ".join(("ka" if k % 2 else "mo") + w + ("tez" if k % 2 else "lin") + (" grumblewort" if k % 5 == 0 and n == 3 else "") for n, w in enumerate(words(k, 30)))

@@ -48,9 +48,9 @@ def blank_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as its source's target weight asks for, from not at all to three times."""
-    sized = docs.withColumn("size", word_count("text"))
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"))
     mixed = mix(sized, cycled_weights(docs)).where("times > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

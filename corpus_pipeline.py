@@ -40,10 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with the kind of personal data in its place and ``n_chars`` to match."""
-    found = personal_data.find(docs, personal_data.train(docs), redact=True)
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    found = personal_data.find(rows, personal_data.train(docs), redact=True)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("found") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"]))
-    return found.select(*docs.columns)
+        new["n_chars"] = F.when(F.size("found") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(dict(docs.dtypes)["n_chars"])
+    return found.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ one small row, so documents and their texts stay where they are.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ FAN = 32
 GROUP = 8192
 """Documents of one source, at most, that one task puts in order."""
 MISSES = 200
-"""Documents too long for the room left, after which a source counts as full."""
+"""Documents around the place where a source is full that are tried by length; after twice as many that do not fit, it stays as it is."""
 BROADCAST_BYTES = 64 << 20
 
 
@@ -50,7 +51,7 @@ def water_level(sources: DataFrame, total: float) -> float:
 
 def _beside(sources: DataFrame) -> DataFrame:
     """``sources`` marked for broadcast if they are small; if not, Spark joins them by key."""
-    used = sources.agg(F.sum(F.octet_length("key") + 8 * MISSES + 64)).first()[0] or 0
+    used = sources.agg(F.sum(F.octet_length("key") + 16 * MISSES + 64)).first()[0] or 0
     return F.broadcast(sources) if used <= BROADCAST_BYTES else sources
 
 
@@ -82,16 +83,24 @@ def _edges(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 def _fill(frame: pd.DataFrame) -> pd.DataFrame:
     """Up to which place a source's documents are taken once more, and which of them are passed over as too long."""
     frame = frame.sort_values("place")
+    places, sizes = frame["place"].to_numpy(), frame["size"].to_numpy()
     room = float(frame["rest"].iloc[0] - frame["before"].iloc[0])
-    end, missed = int(frame["start"].iloc[0]), []
-    for place, size in zip(frame["place"].tolist(), frame["size"].tolist()):
-        if size <= room:
-            room, end = room - size, place + 1
+    full = int(np.searchsorted(np.cumsum(sizes), room, side="right"))
+    first, last = max(0, full - MISSES // 2), min(len(sizes), full + MISSES // 2)
+    room -= float(sizes[:first].sum())
+    # around the place where the room runs out, the longest documents go first, so that short ones fill what is left
+    order = [*(first + np.argsort(-sizes[first:last], kind="stable")).tolist(), *range(last, len(sizes))]
+    taken, misses = np.arange(len(sizes)) < first, 0
+    for k in order:
+        if sizes[k] <= room:
+            taken[k], room = True, room - float(sizes[k])
         else:
-            missed.append(place)
-        if room <= 0 or len(missed) == MISSES:
+            misses += 1
+        if room <= 0 or misses == 2 * MISSES:
             break
-    return pd.DataFrame({"key": frame["key"].iloc[:1], "end": end, "missed": [[place for place in missed if place < end]]})
+    end = int(np.flatnonzero(taken)[-1]) + 1 if taken.any() else 0
+    stop = int(places[end - 1]) + 1 if end else int(frame["start"].iloc[0])
+    return pd.DataFrame({"key": frame["key"].iloc[:1], "end": stop, "missed": [places[:end][~taken[:end]].tolist()]})
 
 
 def mix(docs: DataFrame, weights: DataFrame, most_epochs: int = 3, seed: int = 7) -> DataFrame:

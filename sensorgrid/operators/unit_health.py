@@ -14,7 +14,8 @@ from sensorgrid.functions.timeparse import window_end
 from sensorgrid.operators.calibration import Calibration
 from sensorgrid.operators.sketches import finite
 from sensorgrid.operators.spatial import SENSOR_COLUMNS, home_windows, is_faulty, located
-from sensorgrid.schemas import CELL_DEGREES, RADIATION, WINDOW_SECONDS
+from sensorgrid.operators.surroundings import around_homes, far_above
+from sensorgrid.schemas import CELL_DEGREES, DEFAULT_RADIUS_KM, RADIATION, WINDOW_SECONDS
 
 # Values that differ by less than this share count as equal.
 EQUAL_SHARE = 1e-9
@@ -34,11 +35,12 @@ def window_values(readings: DataFrame, history: DataFrame, seconds: int = WINDOW
             .where(finite("value")))
 
 
-def health_flags(values: DataFrame, pairs: DataFrame, run: int = 10, neighbours: int = 3, share: float = 0.1) -> DataFrame:
+def health_flags(values: DataFrame, homes: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, run: int = 10, neighbours: int = 3,
+                 share: float = 0.1) -> DataFrame:
     """``values`` with ``stuck`` and ``spike``.
 
     stuck: one of at least ``run`` equal values in a row. spike: above 0, with
-    values of at least ``neighbours`` homes nearby (``pairs``) in that window,
+    values of at least ``neighbours`` other homes within the radius in that window,
     more than half of them below ``share`` of it.
     """
     by_time = Window.partitionBy("sensor", "device_id").orderBy("ctime")
@@ -46,12 +48,12 @@ def health_flags(values: DataFrame, pairs: DataFrame, run: int = 10, neighbours:
     same = F.abs(F.col("value") - before) <= EQUAL_SHARE * F.greatest(F.abs("value"), F.abs(before))
     runs = (values.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_time))
             .withColumn("stuck", F.count(F.lit(1)).over(Window.partitionBy("sensor", "device_id", "_run")) >= run))
-    nearby = values.select("sensor", "ctime", F.col("device_id").alias("neighbor_id"), F.col("value").alias("_other"))
-    spikes = (values.where("value > 0").join(pairs.select("device_id", "neighbor_id"), "device_id")
-              .join(nearby, ["sensor", "ctime", "neighbor_id"]).groupBy("sensor", "device_id", "ctime")
-              .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_other") < F.col("value") * share, 1)).alias("_low"))
-              .where((F.col("_n") >= neighbours) & (2 * F.col("_low") > F.col("_n")))
-              .select("sensor", "device_id", "ctime", F.lit(True).alias("spike")))
+    columns = tuple(SENSOR_COLUMNS.values())
+    wide = (values.join(located(homes).select("device_id", "latitude", "longitude"), "device_id").groupBy("device_id", "latitude", "longitude", "ctime")
+            .agg(*[F.max(F.when(F.col("sensor") == sensor, F.col("value"))).alias(column) for sensor, column in SENSOR_COLUMNS.items()]))
+    judged = around_homes(wide, columns, radius_km, far_above(radius_km, neighbours, share))
+    parts = [F.struct(F.lit(sensor).alias("sensor"), (F.col(f"{column}_near") == 1).alias("spike")) for sensor, column in SENSOR_COLUMNS.items()]
+    spikes = judged.select("device_id", "ctime", F.inline(F.array(*parts))).where("spike")
     return (runs.join(spikes, ["sensor", "device_id", "ctime"], "left")
             .select("sensor", "device_id", "ctime", "value", "stuck", F.coalesce("spike", F.lit(False)).alias("spike")))
 

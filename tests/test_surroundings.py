@@ -41,3 +41,17 @@ def test_fill_by_radius_equals_fill_by_pairs_without_making_any(spark, flagged,
     assert [r.air or 0.0 for r in got] == pytest.approx([r.air or 0.0 for r in expected], rel=1e-9)
     for one, other in zip(SP.holdout_error(flagged).orderBy("sensor").collect(), errors, strict=True):
         assert one[:3] == other[:3] and one[3:] == pytest.approx(other[3:], rel=1e-9)
+
+
+def test_spikes_equal_those_found_pair_by_pair(spark, flagged):
+    homes = flagged.select("device_id", "latitude", "longitude").distinct()
+    values = flagged.where("radiation is not null").select(F.lit("radiation").alias("sensor"), "device_id", "ctime", "radiation")
+    # made up: most of the third window's values fall far below the others
+    values = values.select("sensor", "device_id", "ctime", F.when((F.minute("ctime") == 30) & (F.hour("ctime") == 1) & (F.col("device_id") % 5 < 3), 0.1).otherwise(F.col("radiation")).alias("value"))
+    near = values.select("ctime", F.col("device_id").alias("neighbor_id"), F.col("value").alias("other"))
+    counted = (values.join(SP.neighbour_pairs(homes), "device_id").join(near, ["neighbor_id", "ctime"]).groupBy("device_id", "ctime", "value")
+               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("other") < F.col("value") * 0.1, 1)).alias("low")))
+    expected = {(r.device_id, r.ctime) for r in counted.where("value > 0 and n >= 3 and 2 * low > n").collect()}
+    got = UH.health_flags(values, homes)
+    assert {(r.device_id, r.ctime) for r in got.where("spike").collect()} == expected and expected
+    assert got.count() == values.count()

@@ -7,16 +7,21 @@ position once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.geo import degree_cell, grid_cell, haversine_km, latitude_ok, longitude_ok, neighbour_cells
+from sensorgrid.functions.geo import degree_cell, latitude_ok, longitude_ok
 from sensorgrid.operators.seeds import dedupe_lines
 from sensorgrid.operators.sketches import finite
-from sensorgrid.operators.spatial import distance_weight, located
+from sensorgrid.operators.spatial import idw, located
+from sensorgrid.operators.surroundings import Judge, Near, around_homes
 from sensorgrid.schemas import CELL_DEGREES, DEFAULT_RADIUS_KM, RADIATION
 
 YEAR_DAYS = 365.25
+NO_HOME = -(2**63)
 # Layouts of captured_at, all in UTC: with a space, ISO 8601 with milliseconds, and month first without seconds.
 TIME_LAYOUTS = {
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z": "yyyy-MM-dd HH:mm:ss",
@@ -31,6 +36,19 @@ def survey_points(survey: DataFrame) -> DataFrame:
     return dedupe_lines(survey).where(latitude_ok(F.col("latitude")) & longitude_ok(F.col("longitude")) & finite("cpm") & (unit == "cpm"))
 
 
+def _survey_sums(radius_km: float, power: float) -> Judge:
+    """Per home: the number of points around it, and the sums of their weights and of their weighted counts."""
+    def judge(asked: np.ndarray, values: np.ndarray, near: Callable[[np.ndarray], Near]) -> np.ndarray:
+        sums = np.zeros_like(values)
+        for some, others, km in near(asked):
+            close = km <= radius_km
+            given = np.nan_to_num(values[others, :, 0])
+            sums[some, :1, 0] += close @ given[:, :1]
+            sums[some, 1:, 0] += np.where(close, idw(km, power), 0.0) @ given[:, 1:]
+        return sums
+    return judge
+
+
 def survey_check(homes: DataFrame, readings: DataFrame, points: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, power: float = 2.0) -> DataFrame:
     """(device_id, home_cpm, survey_points, survey_cpm, ratio) of each located home.
 
@@ -39,15 +57,16 @@ def survey_check(homes: DataFrame, readings: DataFrame, points: DataFrame, radiu
     A home without readings or without points nearby keeps its row, with NULLs.
     """
     usual = (readings.where((F.col("sensor") == RADIATION) & finite("value")).groupBy("device_id").agg(F.median("value").alias("home_cpm")))
-    cell = grid_cell(F.col("latitude"), F.col("longitude"), radius_km * (1 + 1e-9))
-    surveyed = (points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"), F.sum("cpm").alias("cpm"))
-                .select(cell.alias("_cell"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "n", "cpm"))
+    surveyed = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points"), F.sum("cpm").alias("cpm"))
     own = located(homes).select("device_id", "latitude", "longitude")
-    asked = own.select("latitude", "longitude").distinct().withColumn("_cell", F.explode(neighbour_cells(cell)))
-    way = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    around = (asked.join(surveyed, "_cell").withColumn("_km", way).where(F.col("_km") <= radius_km).withColumn("_w", distance_weight(F.col("_km"), power))
-              .groupBy("latitude", "longitude").agg(F.sum("n").alias("survey_points"), (F.sum(F.col("_w") * F.col("cpm")) / F.sum(F.col("_w") * F.col("n"))).alias("survey_cpm")))
-    return (own.join(around, ["latitude", "longitude"], "left").join(usual, "device_id", "left")
+    # surveyed positions lie among the homes, as neighbours that ask for nothing
+    nothing = F.lit(None).cast("double")
+    both = (own.select("device_id", "latitude", "longitude", nothing.alias("points"), nothing.alias("weights"), nothing.alias("cpm"), F.lit(True).alias("home"))
+            .unionByName(surveyed.select(F.lit(NO_HOME).alias("device_id"), "latitude", "longitude", "points", F.col("points").alias("weights"), "cpm", F.lit(False).alias("home")))
+            .withColumn("ctime", F.timestamp_seconds(F.lit(0))))
+    around = (around_homes(both, ("points", "weights", "cpm"), radius_km, _survey_sums(radius_km, power), F.col("home")).where("points_near > 0")
+              .select("device_id", F.col("points_near").cast("long").alias("survey_points"), (F.col("cpm_near") / F.col("weights_near")).alias("survey_cpm")))
+    return (own.join(around, "device_id", "left").join(usual, "device_id", "left")
             .select("device_id", "home_cpm", F.coalesce("survey_points", F.lit(0)).alias("survey_points"), "survey_cpm",
                     F.try_divide("home_cpm", "survey_cpm").alias("ratio")))
 

@@ -91,15 +91,19 @@ def merge_batches(spark: SparkSession, path: str) -> DataFrame | None:
             fs, place = _fs(spark, f"{path}/{folder}")
             sizes[part] += fs.getContentSummary(place).getLength() if fs.exists(place) else 0
     rows = _read(spark, path, [folder for old in touched.values() for folder in old] + batches)
-    # large partitions get several files, each of a task of its own
-    files = max(-(-size // FILE_BYTES) for size in sizes.values())
-    share = F.lit(0)
+    # large partitions get several files; each file has a number, and a task that writes no other
+    first, pieces, files = [F.lit(""), F.lit(0)], [F.lit(""), F.lit(1)], 0
     for part, size in sizes.items():
-        if size > FILE_BYTES:
-            topic, date = (text.split("=", 1)[1] for text in part.split("/"))
-            share = F.when((F.col("topic") == topic) & (F.col("arrival_date").cast("string") == date), F.pmod(F.xxhash64("partition", "offset"), F.lit(-(-size // FILE_BYTES)))).otherwise(share)
+        place = F.lit("/".join(text.split("=", 1)[1] for text in part.split("/")))
+        count = max(1, -(-size // FILE_BYTES))
+        first += [place, F.lit(files)]
+        pieces += [place, F.lit(count)]
+        files += count
+    place = F.concat_ws("/", "topic", F.col("arrival_date").cast("string"))
+    number = F.try_element_at(F.create_map(*first), place) + F.pmod(F.xxhash64("partition", "offset"), F.try_element_at(F.create_map(*pieces), place))
     name = f"set=merged-{uuid.uuid4().hex}"
-    _add_set(rows.withColumn("_share", share).repartition(max(1, files * len(sizes)), *PARTS, "_share").drop("_share").sortWithinPartitions(*PARTS, "partition", "offset"), path, name)
+    dealt = rows.withColumn("_file", F.coalesce(number, F.lit(0)).cast("int")).repartitionById(max(1, files), F.col("_file")).drop("_file")
+    _add_set(dealt.sortWithinPartitions(*PARTS, "partition", "offset"), path, name)
     return spark.createDataFrame([(part, name if part in touched else merged[part], batches[-1]) for part in {**merged, **touched}], "part string, name string, upto string")
 
 

@@ -46,3 +46,14 @@ def test_few_files_for_each_topic_and_date(spark, sf001, scratch):
     archive.compact(spark, path)
     found = archive.read_archive(spark, path)
     assert len(found.inputFiles()) == found.select("topic", "arrival_date").distinct().count()
+
+
+def test_a_task_writes_one_file(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(archive, "FILE_BYTES", 50_000)
+    path = f"{scratch}/archive-tasks"
+    messages = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    archive.add_batch(messages, path, 0)
+    archive.compact(spark, path)
+    found = archive.read_archive(spark, path)
+    tasks = [name.rsplit("/", 1)[1].split("-")[1] for name in found.inputFiles()]
+    assert len(tasks) == len(set(tasks)) > 4 and found.count() == messages.count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorgrid.operators import spatial as SP
 from sensorgrid.operators import surroundings as SU
 from sensorgrid.operators import unit_health as UH
+from sensorgrid.operators.survey import survey_check
 
 START = dt.datetime(2018, 1, 1, 0, 30)
 
@@ -55,3 +56,14 @@ def test_spikes_equal_those_found_pair_by_pair(spark, flagged):
     got = UH.health_flags(values, homes)
     assert {(r.device_id, r.ctime) for r in got.where("spike").collect()} == expected and expected
     assert got.count() == values.count()
+
+
+def test_survey_check_adds_up_points_without_a_row_for_each_pair(spark):
+    homes = spark.createDataFrame([(1, 37.5, 140.5), (2, 37.5, 140.5), (3, 10.0, 10.0)], "device_id long, latitude double, longitude double")
+    points = spark.range(3000).select((F.lit(37.5) + F.col("id") % 300 * F.lit(0.0001)).alias("latitude"), F.lit(140.5).alias("longitude"), F.lit(30.0).alias("cpm"))
+    readings = spark.createDataFrame([("radiation", 1, 60.0)], "sensor string, device_id long, value double")
+    checked = survey_check(homes, readings, points)
+    got = {r.device_id: (r.home_cpm, r.survey_points, r.survey_cpm and round(r.survey_cpm, 9), r.ratio and round(r.ratio, 9)) for r in checked.collect()}
+    assert got == {1: (60.0, 3000, 30.0, 2.0), 2: (None, 3000, 30.0, None), 3: (None, 0, None, None)}
+    # distances are no column of any join
+    assert "ASIN" not in checked._jdf.queryExecution().optimizedPlan().toString().upper()

@@ -7,6 +7,9 @@ radius, is cut into smaller cells and compared again, and the last few homes one
 by one. A town's work so grows with its area, not with the square of its homes.
 
 Homes at one position count as one place with several homes.
+
+Joins of cells and places ask for a merge: each of many levels has its own, and
+tables to broadcast would all pass through the driver.
 """
 
 from __future__ import annotations
@@ -89,7 +92,7 @@ def close_cells(found: DataFrame, radius_km: float, top: int = 0) -> Close:
     chord, edge = _chord(radius_km), _edge(radius_km)
     cells = _cells(found, edge, 0).select("cell", F.struct("cell", "places", "homes", "box").alias("a"))
     around = cells.select("a", F.explode(neighbour_cells(F.col("cell"))).alias("cell"))
-    pairs = around.join(cells.withColumnRenamed("a", "b"), "cell").select("a", "b")
+    pairs = around.join(cells.withColumnRenamed("a", "b").hint("merge"), "cell").select("a", "b")
     whole, single, level = [], [], 0
     while True:
         inside = _gap(True) <= max(chord - MARGIN_KM, 0.0) ** 2
@@ -100,11 +103,11 @@ def close_cells(found: DataFrame, radius_km: float, top: int = 0) -> Close:
             if top:
                 roots = [_ancestor(f"{side}.cell", level - top).alias(f"_{side}") for side in "ab"]
                 linked = whole[-1].select(*roots).distinct()
-                doubt = doubt.select("*", *roots).join(linked, ["_a", "_b"], "left_anti").select("a", "b")
+                doubt = doubt.select("*", *roots).join(linked.hint("merge"), ["_a", "_b"], "left_anti").select("a", "b")
             few = F.col("a.places") * F.col("b.places") <= FEW
             own = found.select(_cell(edge, level).alias("cell"), F.struct("latitude", "longitude", "homes").alias("place"))
-            tested = (doubt.where(few).join(own.select(F.col("cell").alias("_a"), F.col("place").alias("one")), F.col("a.cell") == F.col("_a"))
-                      .join(own.select(F.col("cell").alias("_b"), F.col("place").alias("other")), F.col("b.cell") == F.col("_b")))
+            tested = (doubt.where(few).join(own.select(F.col("cell").alias("_a"), F.col("place").alias("one")).hint("merge"), F.col("a.cell") == F.col("_a"))
+                      .join(own.select(F.col("cell").alias("_b"), F.col("place").alias("other")).hint("merge"), F.col("b.cell") == F.col("_b")))
             way = haversine_km(F.col("one.latitude"), F.col("one.longitude"), F.col("other.latitude"), F.col("other.longitude"))
             single.append(tested.where(way <= radius_km).select(F.lit(level).alias("level"), "a", "b", "one", "other"))
             doubt = doubt.where(~few)
@@ -112,8 +115,8 @@ def close_cells(found: DataFrame, radius_km: float, top: int = 0) -> Close:
             break
         level += 1
         children = _cells(found, edge, level).select(F.struct("cell", "places", "homes", "box").alias("child")).withColumn("parent", _ancestor("child.cell", 1))
-        pairs = (doubt.join(children.select(F.col("parent").alias("_a"), F.col("child").alias("one")), F.col("a.cell") == F.col("_a"))
-                 .join(children.select(F.col("parent").alias("_b"), F.col("child").alias("other")), F.col("b.cell") == F.col("_b"))
+        pairs = (doubt.join(children.select(F.col("parent").alias("_a"), F.col("child").alias("one")).hint("merge"), F.col("a.cell") == F.col("_a"))
+                 .join(children.select(F.col("parent").alias("_b"), F.col("child").alias("other")).hint("merge"), F.col("b.cell") == F.col("_b"))
                  .select(F.col("one").alias("a"), F.col("other").alias("b")))
     for parts in (whole, single):
         while len(parts) > 1:
@@ -130,12 +133,12 @@ def neighbour_counts(homes: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) ->
     counts = close.places.groupBy("one.latitude", "one.longitude").agg(F.sum("other.homes").alias("n"))
     for (level,) in sums.select("level").distinct().collect():
         placed = found.select("latitude", "longitude", _cell(_edge(radius_km), level).alias("cell"))
-        counts = counts.unionByName(placed.join(sums.where(F.col("level") == level), "cell").select("latitude", "longitude", "n"))
+        counts = counts.unionByName(placed.join(sums.where(F.col("level") == level).hint("merge"), "cell").select("latitude", "longitude", "n"))
     counts = counts.groupBy("latitude", "longitude").agg(F.sum("n").alias("n"))
     own = located(homes).select("device_id", "latitude", "longitude")
     next_home = nearest(own, own, 1, most_km=radius_km).select("device_id", F.col("distance_km").alias("nearest_km"))
     # a home is among those counted around its place
-    return (own.join(counts, ["latitude", "longitude"]).join(next_home, "device_id", "left")
+    return (own.join(counts.hint("merge"), ["latitude", "longitude"]).join(next_home.hint("merge"), "device_id", "left")
             .select("device_id", (F.col("n") - 1).alias("neighbors"), "nearest_km"))
 
 

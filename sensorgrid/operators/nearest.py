@@ -4,6 +4,8 @@ Each search starts in the small grid cells around its place. It is settled once
 enough homes lie closer than a cell is wide, since all cells beyond are farther
 than that. What is still open looks again in cells twice as wide, so most homes
 meet only a few candidates and the isolated ones get as far as they must.
+Every round joins tables of homes, so the joins ask for a merge: broadcasts would
+pass through the driver again and again.
 """
 
 from __future__ import annotations
@@ -40,21 +42,21 @@ def nearest(asking: DataFrame, homes: DataFrame, k: int, most_km: float = math.i
         there = targets.withColumn("_cell", grid_cell(F.col("_lat"), F.col("_lon"), cell_km))
         around = still_open.withColumn("_cell", F.explode(neighbour_cells(grid_cell(F.col("latitude"), F.col("longitude"), cell_km))))
         way = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-        found = (around.join(there, "_cell").select(*place, "neighbor_id", way.alias("distance_km"))
+        found = (around.join(there.hint("merge"), "_cell").select(*place, "neighbor_id", way.alias("distance_km"))
                  .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k + 1).checkpoint())
         # all homes closer than this, measured along the surface, lie in the cells around
         last = cell_km >= 2 * EARTH_RADIUS_KM or cell_km >= most_km
         done = found.where((F.col("_rank") == k + 1) & (F.col("distance_km") <= cell_km * (1 - 1e-9))).select(*place)
-        settled.append(found if last else found.join(done, place, "left_semi"))
+        settled.append(found if last else found.join(done.hint("merge"), place, "left_semi"))
         if last:
             break
-        still_open = still_open.join(done, place, "left_anti").checkpoint()
+        still_open = still_open.join(done.hint("merge"), place, "left_anti").checkpoint()
         if still_open.isEmpty():
             break
         cell_km *= 2 if cell_km < 16 else 4
     while len(settled) > 1:
         settled.append(settled.pop(0).unionByName(settled.pop(0)))
-    mine = own.join(settled[0], place).where((F.col("device_id") != F.col("neighbor_id")) & (F.col("distance_km") <= most_km))
+    mine = own.join(settled[0].hint("merge"), place).where((F.col("device_id") != F.col("neighbor_id")) & (F.col("distance_km") <= most_km))
     rank = F.row_number().over(Window.partitionBy("device_id").orderBy("distance_km", "neighbor_id"))
     return mine.withColumn("rank", rank).where(F.col("rank") <= k).select("device_id", "rank", "neighbor_id", "distance_km")
 

@@ -106,3 +106,10 @@ def test_survey_trend_equals_a_plain_fit(spark, data_root, name):
             assert row.yearly_change == pytest.approx(slope, rel=1e-6, abs=1e-9)
         else:
             assert row.yearly_change is None
+
+
+def test_neighbour_counts_broadcast_no_homes(spark):
+    homes = spark.createDataFrame([(i, 37.0 + i % 20 / 500, 140.0 + i // 20 / 500) for i in range(400)], "device_id long, latitude double, longitude double")
+    counted = near_cells.neighbour_counts(homes)
+    assert counted.count() == 400
+    assert "BroadcastHashJoin" not in counted._jdf.queryExecution().toString()

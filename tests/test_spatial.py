@@ -106,3 +106,19 @@ def test_home_windows_has_every_pair(spark):
     w = spark.createDataFrame([(dt.datetime(2018, 1, 1, 0, 1),), (dt.datetime(2018, 1, 1, 0, 5),)], "ctime timestamp")
     assert SP.home_windows(homes, w).count() == 4
     assert SP.home_windows(homes, w).select(F.countDistinct("ctime")).collect()[0][0] == 2
+
+
+def test_pairs_of_a_crowded_cell_are_found_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(SP, "CELL_POINTS", 10, raising=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        homes = spark.range(200).select(F.col("id").alias("device_id"), (F.col("id") * 1e-6 + 37.5).alias("latitude"), F.lit(140.5).alias("longitude"))
+        found = SP.neighbour_pairs(homes).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(found) == len({(r.device_id, r.neighbor_id) for r in found}) == 200 * 199
+    assert len({r.task for r in found}) > 1

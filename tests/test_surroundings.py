@@ -44,6 +44,12 @@ def test_fill_by_radius_equals_fill_by_pairs_without_making_any(spark, flagged,
         assert one[:3] == other[:3] and one[3:] == pytest.approx(other[3:], rel=1e-9)
 
 
+def test_filled_rows_are_not_joined_with_the_coverage_again(flagged):
+    filled = SP.spatial_fill(flagged)
+    assert "LeftOuter" not in filled._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[2:] for r in filled.where("device_id = 700").select("device_id", "ctime", "latitude").collect()] == [(None,)] * 3
+
+
 def test_spikes_equal_those_found_pair_by_pair(spark, flagged):
     homes = flagged.select("device_id", "latitude", "longitude").distinct()
     values = flagged.where("radiation is not null").select(F.lit("radiation").alias("sensor"), "device_id", "ctime", "radiation")
